@@ -1,0 +1,24 @@
+"""Size checks in front of broadcast joins.
+
+A side is broadcast only after its row count is known to be under a bound;
+beyond it the join stays a shuffle join that adaptive execution can still
+convert at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table sent whole to every executor.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    Counts ``df`` (cache it first if it is expensive to compute); a larger
+    table is returned unmarked and joins by shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
