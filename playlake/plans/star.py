@@ -34,6 +34,12 @@ ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
 
 # ---------------------------------------------------------------- inputs
 
+def catalogue_records(song_files: DataFrame) -> DataFrame:
+    """Typed catalogue records from raw song files, or the records themselves
+    when they are already parsed."""
+    return parse_song_bodies(song_files) if "body" in song_files.columns else song_files
+
+
 def plays(log: DataFrame) -> DataFrame:
     """Log rows that are song plays."""
     return log.filter(F.col("page") == "NextSong")
@@ -55,7 +61,7 @@ def build_songplays_keyed(log: DataFrame, song_files: DataFrame) -> DataFrame:
     p = plays(log).filter(F.col("ts").isNotNull()).select(
         "song", "artist", F.col("length"), "ts", "userId", "level", "sessionId", "location", "userAgent",
         whole_seconds("length").alias("_len_s"))
-    c = parse_song_bodies(song_files).filter(F.col("song_id").isNotNull()).select(
+    c = catalogue_records(song_files).filter(F.col("song_id").isNotNull()).select(
         "title", "artist_name", "song_id", "artist_id", whole_seconds("duration").alias("_dur_s"))
     j = p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"])
                & (p["_len_s"] == c["_dur_s"]), "inner")
@@ -80,7 +86,7 @@ def title_matched_plays(log: DataFrame, song_files: DataFrame) -> DataFrame:
     p = plays(log).select("song", "ts", "userId", "level", "sessionId", "location", "userAgent")
     # Repeated catalogue files only repeat pairs that the final DISTINCT removes,
     # so the catalogue side is reduced to distinct (title, ids) before the join.
-    c = parse_song_bodies(song_files).select("title", "song_id", "artist_id").distinct()
+    c = catalogue_records(song_files).select("title", "song_id", "artist_id").distinct()
     j = p.join(c, p["song"] == c["title"], "inner")
     return j.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
@@ -111,7 +117,7 @@ def songplays_by_title(spark: SparkSession, root: str) -> DataFrame:
 
 def build_songplays_by_title_artist(log: DataFrame, song_files: DataFrame) -> DataFrame:
     p = plays_with_user(log).select("song", "artist", "ts", "userId", "level", "sessionId", "userAgent")
-    c = parse_song_bodies(song_files).distinct().select("title", "artist_name", "song_id", "artist_id",
+    c = catalogue_records(song_files).distinct().select("title", "artist_name", "song_id", "artist_id",
                                                           "artist_location")
     j = p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"]), "inner")
     parts = calendar_parts("ts")
@@ -163,7 +169,7 @@ def dim_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_songs(song_files: DataFrame) -> DataFrame:
-    c = parse_song_bodies(song_files).filter(F.col("song_id").isNotNull())
+    c = catalogue_records(song_files).filter(F.col("song_id").isNotNull())
     return c.select(*SONG_COLUMNS).distinct()
 
 
@@ -173,7 +179,7 @@ def dim_songs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_artists(song_files: DataFrame) -> DataFrame:
-    c = parse_song_bodies(song_files).filter(F.col("artist_id").isNotNull())
+    c = catalogue_records(song_files).filter(F.col("artist_id").isNotNull())
     return c.select("artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
                     F.col("artist_latitude").alias("latitude"),
                     F.col("artist_longitude").alias("longitude")).distinct()
@@ -293,7 +299,7 @@ def artist_reach(spark: SparkSession, root: str) -> DataFrame:
 def build_unmatched_plays(log: DataFrame, song_files: DataFrame) -> DataFrame:
     p = plays(log).filter(F.col("ts").isNotNull()).select(
         "artist", "song", "userId", whole_seconds("length").alias("length_seconds"))
-    c = parse_song_bodies(song_files).filter(F.col("song_id").isNotNull()).select(
+    c = catalogue_records(song_files).filter(F.col("song_id").isNotNull()).select(
         "title", "artist_name", whole_seconds("duration").alias("_dur_s")).distinct()
     un = p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"])
                 & (p["length_seconds"] == c["_dur_s"]), "left_anti")
