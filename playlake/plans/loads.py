@@ -28,6 +28,7 @@ from playlake.sinks.files import write_parquet, write_partitioned
 from playlake.sinks.tables import (create_namespace, dimension_load, ensure_tables, insert_into, reset_tables,
                                    rows_with_new_keys)
 from playlake.sources.catalogue import CATALOGUE_SCHEMA, infer_song_json, parse_song_bodies
+from playlake.sources.logs import read_json_paths
 from playlake.sources.tables import read_play_log, read_song_files, table_path
 
 STAGING_EVENTS = T.StructType([
@@ -319,6 +320,38 @@ def daily_star_increment(spark: SparkSession, root: str) -> DataFrame:
     return stack(parts)
 
 
+def stage_json_paths(spark: SparkSession, table: str, path: str, json_paths: list[str]) -> DataFrame:
+    """Empty the events staging table and load JSON lines through an ordered
+    path list, one path per staging column; returns the table."""
+    rows = read_json_paths(spark, path, json_paths, STAGING_EVENTS)
+    insert_into(spark, table, rows, overwrite=True)
+    return spark.table(table)
+
+
+def second_title_load(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
+    """Second warehouse fact load: append the incoming plays whose (user,
+    start second, session) no stored row has, compared NULL-safely, with new
+    ids above the stored maximum; returns the appended rows without ids."""
+    keys, null_safe = WAREHOUSE_KEYS["songplays"]
+    new = materialize(rows_with_new_keys(incoming, spark.table(table), keys, null_safe))
+    append_with_ids(spark, table, new)
+    return new
+
+
+def user_guard_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The literal guard of the original warehouse load: ``user_id NOT IN``
+    the users of stored plays whose user, start time and session are all
+    known.  An empty set lets every row through; otherwise a NULL user never
+    passes.  Written as an emptiness test plus an anti join, so the stored
+    users are shuffled rather than broadcast whatever their number."""
+    users = stored.filter(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()
+                          & F.col("session_id").isNotNull()).select(F.col("user_id").alias("__u")).distinct()
+    if users.limit(1).count() == 0:
+        return incoming
+    return incoming.filter(F.col("user_id").isNotNull()).join(
+        users, incoming["user_id"] == users["__u"], "left_anti")
+
+
 # ---------------------------------------------------------------- scheduled load
 
 def run_checked_star_load(spark: SparkSession, root: str, ns: str, report_path: str,
