@@ -395,6 +395,8 @@ def checked_star_load(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- lake
 
 LAKE_PARTITIONS = {"songs": ["year", "artist_id"], "time": ["year", "month"], "songplays": ["year", "month"]}
+# Columns that split a large partition folder across write tasks.
+LAKE_SPREAD = {"songs": ["song_id"], "time": ["timestamp"], "songplays": ["start_time", "songplay_id"]}
 
 
 def build_lake(spark: SparkSession, log: DataFrame, song_files: DataFrame, out_root: str) -> DataFrame:
@@ -412,7 +414,7 @@ def build_lake(spark: SparkSession, log: DataFrame, song_files: DataFrame, out_r
         for name, df in tables.items():
             path = f"{out_root}/{name}"
             if name in LAKE_PARTITIONS:
-                write_partitioned(df, path, LAKE_PARTITIONS[name])
+                write_partitioned(df, path, LAKE_PARTITIONS[name], spread_by=LAKE_SPREAD[name])
             else:
                 write_parquet(df, path, mode="overwrite")
     finally:
@@ -432,7 +434,7 @@ def write_songs_partitioned(spark: SparkSession, songs: DataFrame, path: str) ->
     """Write songs partitioned by year then artist, replacing the path's
     content, and read the table root back with the partition columns typed."""
     out = songs.select("song_id", "title", "duration", "year", "artist_id")
-    write_partitioned(out, path, ["year", "artist_id"])
+    write_partitioned(out, path, ["year", "artist_id"], spread_by=["song_id"])
     schema = T.StructType([T.StructField("song_id", T.StringType()), T.StructField("title", T.StringType()),
                            T.StructField("duration", T.DoubleType()), T.StructField("year", T.IntegerType()),
                            T.StructField("artist_id", T.StringType())])

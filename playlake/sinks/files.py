@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options for an exact round trip: every field quoted, an inner quote
@@ -38,15 +39,27 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite",
+                      spread_by: list[str] | None = None, folders_per_task: int = 64) -> None:
     """Parquet partitioned by ``by``: one folder per value combination.
 
-    Rows are first shuffled on the partition columns so that each folder is
-    written by few tasks (few files per folder instead of one per task).
+    Rows are range-partitioned on the partition columns followed by
+    ``spread_by`` (a column with many values, such as an id).  Each write task
+    then covers a contiguous run of folders: small folders are written
+    together, one file each, and a folder too big for one task is split
+    across several tasks instead of landing whole in one.  The task count is
+    the larger of the shuffle partition setting and the number of folders
+    divided by ``folders_per_task``, since writing many folders costs one file
+    each regardless of their size.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(path)
+    spark = df.sparkSession
+    folders = df.agg(F.approx_count_distinct(F.struct(*by)).alias("n")).first()["n"] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-folders // folders_per_task), 1)
+    order = list(by) + list(spread_by or [])
+    df.repartitionByRange(tasks, *order).sortWithinPartitions(*by) \
+        .write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def write_keyed_table(df: DataFrame, path: str, cluster_by: list[str], sort_by: list[str],
