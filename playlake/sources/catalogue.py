@@ -29,12 +29,16 @@ CATALOGUE_COLUMNS = [f.name for f in CATALOGUE_SCHEMA.fields]
 
 
 def parse_song_bodies(song_files: DataFrame, keep_path: bool = False) -> DataFrame:
-    """One typed catalogue record per song file (repeated bodies kept)."""
+    """One typed catalogue record per song file (repeated bodies kept).
+
+    The record comes out of a generator (``inline`` of a one-element array),
+    so each document is parsed once: filters on its fields stay above the
+    parse instead of being pushed below it with a copy of the parser each.
+    """
     rec = F.from_json(F.col("body"), CATALOGUE_SCHEMA, {"mode": "PERMISSIVE"})
-    cols = [F.col("rec")[c].alias(c) for c in CATALOGUE_COLUMNS]
     if keep_path:
-        cols = [F.col("path")] + cols
-    return song_files.select("path", rec.alias("rec")).select(*cols)
+        rec = F.struct(F.col("path"), *[rec[c].alias(c) for c in CATALOGUE_COLUMNS])
+    return song_files.select(F.inline(F.array(rec)))
 
 
 def json_lines(bodies: DataFrame, column: str = "body") -> DataFrame:
