@@ -1,0 +1,63 @@
+"""SAS record files (transport format) read in parallel, one task per file.
+
+The file list is a distributed listing; each task opens its files through
+the Arrow file system layer (so shared storage works the same as a local
+disk) and decodes them with pandas in bounded chunks, handing Arrow batches
+back to Spark.  Blank text is SAS's missing value and becomes NULL.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# All-zero IBM bytes (the number 0) decode through pandas as 16 ** -65.
+_IBM_ZERO_AS_DECODED = 16.0 ** -65
+
+
+def _open(path: str):
+    from pyarrow import fs
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _typed(chunk: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
+    by_upper = {c.upper(): c for c in chunk.columns}
+    out = {}
+    for f in schema.fields:
+        col = chunk[by_upper[f.name.upper()]] if f.name.upper() in by_upper else pd.Series([None] * len(chunk))
+        if isinstance(f.dataType, T.StringType):
+            col = col.astype(object).where(col.notna(), None)
+            col = col.map(lambda v: None if v is None or (isinstance(v, str) and v.strip() == "") else v)
+        else:
+            col = pd.to_numeric(col, errors="coerce").astype("float64")
+            col = col.mask(col == _IBM_ZERO_AS_DECODED, 0.0)
+        out[f.name] = col.reset_index(drop=True)
+    return pd.DataFrame(out)
+
+
+def read_sas_files(spark: SparkSession, location: str, schema: T.StructType, pattern: str = "*.xpt",
+                   encoding: str = "latin-1", chunk_rows: int = 50_000) -> DataFrame:
+    """All SAS transport files under ``location`` (matching ``pattern``) as
+    one table with ``schema``; columns are matched by name, case-insensitively."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern) \
+        .option("recursiveFileLookup", "true").load(location).select("path")
+    n = max(1, files.count())
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path in batch["path"]:
+                with _open(path) as handle:
+                    for chunk in pd.read_sas(handle, format="xport", encoding=encoding, chunksize=chunk_rows):
+                        yield _typed(chunk, schema)
+
+    return files.repartition(n, "path").mapInPandas(decode, schema)
+
+
+def sas_record_scan(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """Monthly SAS record files under ``location`` read in parallel into one
+    typed arrival table."""
+    return read_sas_files(spark, location, schema)
