@@ -96,12 +96,17 @@ def title_matched_plays(log: DataFrame, song_files: DataFrame) -> DataFrame:
         F.col("userAgent").alias("user_agent")).distinct()
 
 
+def _minute():
+    """Numbering bucket: the minute of the start time, a prefix of every fact
+    order used here; a busy hour still spreads over sixty windows."""
+    return F.floor(F.unix_seconds("start_time") / F.lit(60))
+
+
 def number_fact(fact: DataFrame, name: str = "songplay_id", start=1) -> DataFrame:
     """Give each fact row a consecutive, repeatable 64-bit id in time order."""
     order = [F.col(c).asc_nulls_first() for c in
              ["start_time", "session_id", "user_id", "song_id", "artist_id", "level", "location", "user_agent"]]
-    bucket = F.floor(F.unix_seconds("start_time") / F.lit(3600))
-    return consecutive_ids(fact, name, order, bucket, start=start)
+    return consecutive_ids(fact, name, order, _minute(), start=start)
 
 
 def build_songplays_by_title(log: DataFrame, song_files: DataFrame) -> DataFrame:
@@ -142,8 +147,7 @@ def build_songplays_numbered(keyed: DataFrame) -> DataFrame:
     order_cols = ["start_time", "session_id", "user_id", "song_id", "artist_id", "songplay_id", "level",
                   "location", "user_agent"]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    bucket = F.floor(F.unix_seconds("start_time") / F.lit(3600))
-    numbered = consecutive_ids(keyed, "songplay_seq", order, bucket)
+    numbered = consecutive_ids(keyed, "songplay_seq", order, _minute())
     return numbered.select("songplay_seq", *FACT_COLUMNS)
 
 
@@ -263,15 +267,19 @@ def plays_by_hour_level(spark: SparkSession, root: str) -> DataFrame:
     return build_plays_by_hour_level(songplays_keyed(spark, root))
 
 
-def build_top_songs_monthly(fact: DataFrame, top_n: int = 10) -> DataFrame:
+def build_top_songs_monthly(fact: DataFrame, top_n: int = 10, buckets: int = 64) -> DataFrame:
     parts = calendar_parts(F.unix_seconds("start_time") * 1000)
     per_song = fact.select(parts["year"].alias("year"), parts["month"].alias("month"), "song_id", "user_id") \
         .groupBy("year", "month", "song_id").agg(F.count(F.lit(1)).alias("plays"),
                                                   F.countDistinct("user_id").alias("listeners"))
-    # One row per (month, song) here, so the ranking window holds one month's
-    # distinct songs, not its plays.
-    w = Window.partitionBy("year", "month").orderBy(F.col("plays").desc(), F.col("song_id").asc_nulls_first())
-    ranked = per_song.withColumn("rank", F.row_number().over(w).cast("int"))
+    # Two-step top-n: first within (month, song-hash bucket), then over the
+    # few survivors of each month, so no task ranks all songs of a month.
+    order = [F.col("plays").desc(), F.col("song_id").asc_nulls_first()]
+    bucketed = per_song.withColumn("_b", F.pmod(F.xxhash64("song_id"), F.lit(buckets)))
+    local = bucketed.withColumn("_r", F.row_number().over(Window.partitionBy("year", "month", "_b").orderBy(*order)))
+    survivors = local.filter(F.col("_r") <= top_n).drop("_b", "_r")
+    w = Window.partitionBy("year", "month").orderBy(*order)
+    ranked = survivors.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= top_n).select("year", "month", "rank", "song_id", "plays", "listeners")
 
 

@@ -21,3 +21,22 @@ def test_star_job_on_odd_rows(spark, name):
     root = sf_dir("odd")
     df = getattr(star, name)(spark, root)
     assert_same_rows(df, check_sql(name), root)
+
+
+@pytest.mark.parametrize("name,sql_name", [("songplays_by_title", "title_matched_plays"),
+                                           ("songplays_by_title_artist", "title_artist_matched_plays")])
+def test_fact_with_open_ids(spark, name, sql_name):
+    root = sf_dir("sf0.01")
+    df = getattr(star, name)(spark, root).cache()
+    assert_same_rows(df, check_sql(sql_name), root, ignore=("songplay_id",))
+    assert df.select("songplay_id").distinct().count() == df.count()
+    assert df.filter("songplay_id IS NULL").count() == 0
+
+
+def test_numbered_ids_are_consecutive_and_repeatable(spark):
+    root = sf_dir("sf0.01")
+    a = star.songplays_numbered(spark, root)
+    b = star.songplays_numbered(spark, root)
+    ids = [r[0] for r in a.select("songplay_seq").orderBy("songplay_seq").collect()]
+    assert ids == list(range(1, len(ids) + 1))
+    assert sorted(a.collect()) == sorted(b.collect())
