@@ -84,3 +84,13 @@ def format_parse_timestamp(t, pattern: str) -> Column:
     """Format a timestamp with ``pattern`` and parse it back, dropping what the
     pattern leaves out (a lossy pattern loses those fields)."""
     return F.to_timestamp(F.date_format(_col(t), pattern), pattern)
+
+
+def epoch_ms_to_datetime_text(ts_ms) -> Column:
+    """UTC date-time text of an epoch-millisecond value with six fraction
+    digits, or none when it falls on a whole second (NULL in, NULL out)."""
+    c = _col(ts_ms).cast("long")
+    local = F.timestamp_add("MILLISECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.when(c.isNull(), F.lit(None)) \
+        .when(F.pmod(c, F.lit(1000)) == 0, F.date_format(local, "yyyy-MM-dd HH:mm:ss")) \
+        .otherwise(F.date_format(local, "yyyy-MM-dd HH:mm:ss.SSSSSS"))

@@ -1,0 +1,141 @@
+"""Reusable relational steps of the load jobs, each a plain DataFrame
+function so that Spark plans and optimises the whole job at once."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playlake.operators.sizing import broadcast_if_small
+
+
+# ---------------------------------------------------------------- projections and filters
+
+def project_rename(df: DataFrame, mapping: dict[str, str] | list[tuple[str, str]]) -> DataFrame:
+    """Pick, order and rename columns: ``{source: target}`` in output order."""
+    pairs = mapping.items() if isinstance(mapping, dict) else mapping
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in pairs])
+
+
+def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add or replace computed columns, keeping the others."""
+    return df.withColumns(exprs)
+
+
+def filter_equals(df: DataFrame, **values) -> DataFrame:
+    """Rows where every named column equals its value (NULL never equals)."""
+    return df.filter(reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in values.items()], F.lit(True)))
+
+
+def filter_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with no NULL in any listed column."""
+    return df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols], F.lit(True)))
+
+
+def filter_non_empty(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose text column is neither NULL nor ''."""
+    return df.filter(F.col(col).isNotNull() & (F.col(col) != ""))
+
+
+def filter_in_codes(df: DataFrame, col: str, codes) -> DataFrame:
+    """Rows whose value is in a code list: a Python list becomes an IN list, a
+    DataFrame of codes (first column) a semi join, broadcast when small."""
+    if isinstance(codes, DataFrame):
+        c = codes.select(F.col(codes.columns[0]).alias("__code")).distinct()
+        c = broadcast_if_small(c)
+        return df.join(c, df[col] == c["__code"], "left_semi")
+    return df.filter(F.col(col).isin(list(codes)))
+
+
+# ---------------------------------------------------------------- joins
+
+def join_title(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays paired with every song record of the same title (exact text)."""
+    return plays.join(songs, plays["song"] == songs["title"], "inner")
+
+
+def join_title_artist(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays paired with song records of the same title and artist name."""
+    return plays.join(songs, (plays["song"] == songs["title"]) & (plays["artist"] == songs["artist_name"]), "inner")
+
+
+def join_title_artist_duration(plays: DataFrame, songs: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    """Plays paired with song records of the same title, artist and whole
+    seconds of duration; ``keep_unmatched`` keeps plays without a match."""
+    cond = ((plays["song"] == songs["title"]) & (plays["artist"] == songs["artist_name"])
+            & (plays["length"].try_cast("long") == songs["duration"].try_cast("long")))
+    return plays.join(songs, cond, "left" if keep_unmatched else "inner")
+
+
+def anti_join_new_keys(incoming: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+    """Incoming rows whose key is not stored; a NULL key part never matches,
+    so such rows always count as new."""
+    stored = existing.select(*[F.col(k).alias(f"__s_{k}") for k in keys]).distinct()
+    cond = reduce(lambda a, b: a & b, [incoming[k] == stored[f"__s_{k}"] for k in keys])
+    return incoming.join(stored, cond, "left_anti")
+
+
+def not_in_guard(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """SQL ``key NOT IN (SELECT key FROM existing)``: every row passes when
+    ``existing`` is empty; otherwise rows with a NULL key drop out, and so do
+    all rows when ``existing`` holds a NULL key."""
+    keys = existing.select(F.col(key).alias("__k")).distinct().cache()
+    if keys.limit(1).count() == 0:
+        return incoming
+    if keys.filter(F.col("__k").isNull()).limit(1).count() > 0:
+        return incoming.limit(0)
+    return incoming.filter(F.col(key).isNotNull()).join(keys, incoming[key] == keys["__k"], "left_anti")
+
+
+def lookup_decode(df: DataFrame, key: Column, labels: DataFrame, out: str) -> DataFrame:
+    """Attach ``labels.label`` where ``labels.code`` equals ``key``; unknown or
+    NULL codes give NULL.  The label table is broadcast when small."""
+    t = broadcast_if_small(labels.select(F.col("code").alias("__code"), F.col("label").alias(out)))
+    return df.join(t, key == t["__code"], "left").drop("__code")
+
+
+# ---------------------------------------------------------------- aggregates
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows equal in every column collapsed to one (NULLs equal)."""
+    return df.distinct()
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def group_count(df: DataFrame, key: str) -> DataFrame:
+    """Per key value, the number of non-NULL key values (the NULL group counts 0)."""
+    return df.groupBy(key).agg(F.count(key).alias("n"))
+
+
+def max_group_count(df: DataFrame, key: str) -> DataFrame:
+    """One row: the largest group count; NULL for an empty table."""
+    return group_count(df, key).agg(F.max("n").alias("max_n"))
+
+
+def profile_numeric(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max per column."""
+    from playlake.plans.immigration import build_profile
+    return build_profile(df.select(*[F.col(c).cast("double") for c in cols]), exact=exact)
+
+
+# ---------------------------------------------------------------- order, limits, unions
+
+def clustered_read(df: DataFrame, partition_values: dict, clustering_key: list[str]) -> DataFrame:
+    """Rows of one partition key, in ascending clustering order."""
+    return filter_equals(df, **partition_values).orderBy(*clustering_key)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` the result is repeatable."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Concatenate tables by column name, keeping duplicates."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)
