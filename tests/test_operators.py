@@ -1,3 +1,5 @@
+# All rows built in these tests are made up for the tests.
+
 from datetime import datetime, timezone
 
 import pytest
