@@ -185,31 +185,32 @@ def build_user_level_history(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> Da
         .filter(F.col("user_id").isNotNull()) \
         .withColumn("b", F.floor(F.col("ts") / F.lit(bucket_ms)))
     order = [F.col("ts").asc(), F.col("level").asc()]
+    key = F.struct("ts", "level")
     wb = Window.partitionBy("user_id", "b").orderBy(*order)
-    e = e.withColumn("prev_level", F.lag("level").over(wb)).withColumn("next_ts", F.lead("ts").over(wb))
+    # Inside a bucket: the previous element, the next play, and the latest
+    # run start seen so far (a run starts where the level changes).
+    e = e.withColumn("prev_local", F.lag("level").over(wb)) \
+        .withColumn("next_local", F.lead("ts").over(wb)) \
+        .withColumn("local_start", F.col("prev_local").isNotNull() & (F.col("prev_local") != F.col("level")))
+    e = e.withColumn("run_local", F.last(F.when(F.col("local_start"), key), ignorenulls=True).over(
+        wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    # Per bucket: first and last element; stitched to neighbouring buckets.
+    # One row per bucket, ordered per user: stitches each bucket to the one
+    # before (does its first element start a run? which run is carried in?)
+    # and to the one after (the next play after the bucket's last).
     s = e.groupBy("user_id", "b").agg(
-        F.min_by("level", F.struct("ts", "level")).alias("first_level"),
-        F.max_by("level", F.struct("ts", "level")).alias("last_level"),
-        F.min("ts").alias("first_ts"))
+        F.min(key).alias("first"), F.max_by("level", key).alias("last_level"),
+        F.max(F.when(F.col("local_start"), key)).alias("last_local_start"))
     wu = Window.partitionBy("user_id").orderBy("b")
-    s = s.select("user_id", "b", F.lag("last_level").over(wu).alias("bucket_prev_level"),
-                 F.lead("first_ts").over(wu).alias("bucket_next_ts"))
-    e = e.join(s, ["user_id", "b"]) \
-        .withColumn("prev_level", F.coalesce("prev_level", "bucket_prev_level")) \
-        .withColumn("next_ts", F.coalesce("next_ts", "bucket_next_ts")) \
-        .withColumn("starts_run", F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
-
-    # A run is named by its first element; carry that name forward within the
-    # bucket, and from earlier buckets for elements before the bucket's first start.
-    start = F.when(F.col("starts_run"), F.struct("ts", "level"))
-    e = e.withColumn("run", F.last(start, ignorenulls=True).over(
-        wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    last_start = e.groupBy("user_id", "b").agg(F.max(start).alias("last_start"))
-    carried = last_start.select("user_id", "b", F.last("last_start", ignorenulls=True).over(
-        wu.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_run"))
-    e = e.join(carried, ["user_id", "b"]).withColumn("run", F.coalesce("run", "carried_run"))
+    prev_last = F.lag("last_level").over(wu)
+    s = s.withColumn("first_starts", prev_last.isNull() | (prev_last != F.col("first.level"))) \
+        .withColumn("next_first_ts", F.lead("first.ts").over(wu)) \
+        .withColumn("bucket_last_start", F.coalesce("last_local_start", F.when(F.col("first_starts"), F.col("first"))))
+    s = s.withColumn("carried_in", F.last("bucket_last_start", ignorenulls=True).over(
+        wu.rowsBetween(Window.unboundedPreceding, -1)))
+    e = e.join(s.select("user_id", "b", "first", "first_starts", "next_first_ts", "carried_in"), ["user_id", "b"]) \
+        .withColumn("run", F.coalesce("run_local", F.when(F.col("first_starts"), F.col("first")), "carried_in")) \
+        .withColumn("next_ts", F.coalesce("next_local", "next_first_ts"))
 
     runs = e.groupBy("user_id", "run").agg(
         F.sum("n").alias("plays"),
