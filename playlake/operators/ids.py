@@ -1,11 +1,12 @@
-"""Row identifiers.
-
-``consecutive_ids`` numbers rows 1..n in a fixed order without a global sort
-in one task: rows are bucketed on a prefix of the order (for plays, the hour
-of the event), numbered inside each bucket by a window partitioned on the
-bucket, and shifted by the number of rows in all earlier buckets.  The
-per-bucket counts are a small table (one row per bucket); its size is checked
-before it is broadcast.
+"""Row identifiers and positions in a global order.
+
+``sorted_positions`` gives every row its 0-based position in a total order
+without a window over all rows: Spark range-partitions and sorts the rows
+(the sort is split on every order column, so no time bucket or key value has
+to fit in one task), each sorted partition is counted, and a row's position
+is its partition's offset plus its index inside the partition.  The offsets
+table has one row per partition, a bound fixed by the plan, so it is
+broadcast.
 """
 
 from __future__ import annotations
@@ -13,33 +14,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.operators.sizing import broadcast_if_small
-
 
 def surrogate_id(df: DataFrame, name: str) -> DataFrame:
     """A unique 64-bit id per row; its values depend on the partitioning."""
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def consecutive_ids(df: DataFrame, name: str, order: list[Column], bucket: Column,
-                    start: Column | int = 1) -> DataFrame:
-    """Number rows ``start, start+1, …`` following ``order``.
-
-    ``bucket`` must be non-decreasing along ``order`` (a prefix of it, such as
-    the event hour when the order starts with the event time), so that bucket
-    order and row order agree.  Rows equal in every ``order`` column may be
-    numbered in any order among themselves.
-    """
-    b = "__bucket"
-    keyed = df.withColumn(b, bucket)
-    counts = keyed.groupBy(b).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per bucket: a running total over this small table.
-    prior = Window.orderBy(F.col(b).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(b, F.coalesce(F.sum("__n").over(prior), F.lit(0)).alias("__offset"))
-    offsets = broadcast_if_small(offsets.cache(), max_rows=2_000_000)
-    within = Window.partitionBy(b).orderBy(*order)
-    numbered = keyed.withColumn("__rn", F.row_number().over(within))
+def sorted_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: each row's 0-based position in ``order``.  Rows equal in
+    every order column may take their positions in any order."""
+    ordered = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")).cache()
+    counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    # The partition id sits in the high bits of the id; the low bits count
+    # rows inside the partition in sorted order.
+    index = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    return ordered.join(F.broadcast(offsets), "__pid") \
+        .withColumn(name, (F.col("__off") + index).cast("long")).drop("__pid", "__mid", "__off")
+
+
+def consecutive_ids(df: DataFrame, name: str, order: list[Column], start: Column | int = 1) -> DataFrame:
+    """Number rows ``start, start+1, …`` following ``order``; the same input
+    gets the same numbers on every run."""
     start_col = start if isinstance(start, Column) else F.lit(start)
-    joined = numbered.join(offsets, on=[numbered[b].eqNullSafe(offsets[b])], how="inner").drop(offsets[b])
-    return joined.withColumn(name, (F.col("__offset") + F.col("__rn") - 1 + start_col).cast("long")) \
-        .drop(b, "__rn", "__offset")
+    return sorted_positions(df, order, "__pos").withColumn(name, (F.col("__pos") + start_col).cast("long")) \
+        .drop("__pos")

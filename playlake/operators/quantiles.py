@@ -1,10 +1,9 @@
 """Exact and approximate quantiles per group, computed without gathering a
 group's values in one task.
 
-Exact quantiles use a distributed sort: values are range-partitioned and
-sorted by (group, value); each sorted partition's row count gives its offset,
-so every row gets its rank in its group.  Only the rows at the wanted ranks
-are kept and interpolated.
+Exact quantiles use a distributed sort: every value gets its position in
+(group, value) order (``sorted_positions``), and only the rows at the wanted
+positions are kept and interpolated.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.operators.ids import sorted_positions
 from playlake.operators.sizing import broadcast_if_small
 
 
@@ -24,15 +24,8 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: list[floa
     """
     vals = long_df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")) \
         .filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    ordered = vals.orderBy("g", "v").select(
-        "g", "v", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
-    ordered = ordered.cache()
-    # Row index inside its sorted partition (the id restarts per partition).
-    ordered = ordered.withColumn("idx", F.col("mid") - F.shiftleft(F.col("pid").cast("long"), 33))
-    part_rows = ordered.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    part_offsets = part_rows.select("pid", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("poff"))
-    group_rows = ordered.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    ranked = sorted_positions(vals, [F.col("g"), F.col("v")], "rank")
+    group_rows = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
     group_offsets = group_rows.select("g", "n", F.coalesce(F.sum("n").over(
         Window.orderBy("g").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("goff"))
 
@@ -48,7 +41,6 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: list[floa
     t = broadcast_if_small(t.cache())
     want = t.select("lo").union(t.select("hi")).distinct().withColumnRenamed("lo", "rank")
 
-    ranked = ordered.join(F.broadcast(part_offsets), "pid").withColumn("rank", F.col("poff") + F.col("idx"))
     picked = ranked.join(F.broadcast(want), "rank").select("rank", "v")
     lo = picked.withColumnRenamed("rank", "lo").withColumnRenamed("v", "v_lo")
     hi = picked.withColumnRenamed("rank", "hi").withColumnRenamed("v", "v_hi")

@@ -96,17 +96,11 @@ def title_matched_plays(log: DataFrame, song_files: DataFrame) -> DataFrame:
         F.col("userAgent").alias("user_agent")).distinct()
 
 
-def _minute():
-    """Numbering bucket: the minute of the start time, a prefix of every fact
-    order used here; a busy hour still spreads over sixty windows."""
-    return F.floor(F.unix_seconds("start_time") / F.lit(60))
-
-
 def number_fact(fact: DataFrame, name: str = "songplay_id", start=1) -> DataFrame:
     """Give each fact row a consecutive, repeatable 64-bit id in time order."""
     order = [F.col(c).asc_nulls_first() for c in
              ["start_time", "session_id", "user_id", "song_id", "artist_id", "level", "location", "user_agent"]]
-    return consecutive_ids(fact, name, order, _minute(), start=start)
+    return consecutive_ids(fact, name, order, start=start)
 
 
 def build_songplays_by_title(log: DataFrame, song_files: DataFrame) -> DataFrame:
@@ -147,7 +141,7 @@ def build_songplays_numbered(keyed: DataFrame) -> DataFrame:
     order_cols = ["start_time", "session_id", "user_id", "song_id", "artist_id", "songplay_id", "level",
                   "location", "user_agent"]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    numbered = consecutive_ids(keyed, "songplay_seq", order, _minute())
+    numbered = consecutive_ids(keyed, "songplay_seq", order)
     return numbered.select("songplay_seq", *FACT_COLUMNS)
 
 

@@ -95,7 +95,7 @@ def test_hash_key_and_sentinels(spark):
 def test_consecutive_ids_match_a_sorted_numbering(spark):
     rows = [(i % 7, f"v{i % 5}", i) for i in range(500)] + [(None, None, 1000)]
     df = spark.createDataFrame(rows, "b int, v string, x int")
-    out = consecutive_ids(df, "id", [F.col("b").asc_nulls_first(), F.col("v"), F.col("x")], F.col("b"))
+    out = consecutive_ids(df, "id", [F.col("b").asc_nulls_first(), F.col("v"), F.col("x")])
     got = [(r["b"], r["v"], r["x"]) for r in out.orderBy("id").collect()]
     want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "", r[2]))
     assert got == want
