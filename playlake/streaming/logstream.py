@@ -20,7 +20,7 @@ from playlake.functions.keys import has_user, user_id_int
 from playlake.functions.timefuncs import epoch_ms_to_timestamp_ms, utc_hour_start
 from playlake.plans.activity import file_date
 from playlake.plans import star
-from playlake.session import path_exists
+from playlake.session import path_exists, shared_root
 
 LOG_SCHEMA = T.StructType([
     T.StructField("artist", T.StringType()), T.StructField("auth", T.StringType()),
@@ -72,8 +72,15 @@ def _run(writer, trigger_available_now: bool = True):
 def run_songplay_stream(spark: SparkSession, log_stream: DataFrame, song_files: DataFrame,
                         sink: str, checkpoint: str, available_now: bool = True):
     """Append newly arrived plays, matched to the static catalogue, to the
-    hash-keyed fact table at ``sink`` (Parquet, exactly once)."""
-    fact = star.build_songplays_keyed(log_stream, song_files)
+    hash-keyed fact table at ``sink`` (Parquet, exactly once).
+
+    The catalogue is parsed and cut to its match columns once per start and
+    checkpointed to the shared folder, so a micro-batch joins stored typed
+    records instead of parsing every document again."""
+    records = star.catalogue_records(song_files).filter(F.col("song_id").isNotNull()) \
+        .select("title", "artist_name", "song_id", "artist_id", "duration")
+    shared_root(spark)
+    fact = star.build_songplays_keyed(log_stream, records.checkpoint(eager=True))
     writer = fact.writeStream.format("parquet").option("path", sink) \
         .option("checkpointLocation", checkpoint).outputMode("append")
     return _run(writer, available_now)
