@@ -226,3 +226,30 @@ def build_user_level_history(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> Da
 def user_level_history(spark: SparkSession, root: str) -> DataFrame:
     """Each user's subscription level as validity intervals (one row per run)."""
     return build_user_level_history(read_play_log(spark, root))
+
+
+def build_level_changes_daily(log: DataFrame) -> DataFrame:
+    """Per UTC day, listeners changing subscription level: free to paid,
+    paid to free, and any other change, taken from the level runs (a change
+    happens at the first play of the next run)."""
+    history = build_user_level_history(log)
+    runs = history.filter(F.col("valid_to").isNotNull()) \
+        .select("user_id", F.col("level").alias("from_level"), F.col("valid_to").alias("changed_at"))
+    # Both sides come from one plan, so Spark reuses its shuffles.
+    starts = history.select(
+        F.col("user_id").alias("u"), F.col("level").alias("to_level"), F.col("valid_from").alias("started_at"))
+    # The next run starts where this one ends, with the other level.
+    changes = runs.join(starts, (runs["user_id"] == starts["u"]) & (runs["changed_at"] == starts["started_at"])
+                        & (runs["from_level"] != starts["to_level"]), "inner")
+    day = F.date_from_unix_date(F.floor(F.unix_millis("changed_at") / F.lit(86_400_000)).cast("int"))
+    return changes.groupBy(day.alias("day")).agg(
+        F.count_if((F.col("from_level") == "free") & (F.col("to_level") == "paid")).alias("upgrades"),
+        F.count_if((F.col("from_level") == "paid") & (F.col("to_level") == "free")).alias("downgrades"),
+        F.count_if(~(F.col("from_level").isin("free", "paid") & F.col("to_level").isin("free", "paid")))
+        .alias("other_changes"),
+        F.countDistinct("user_id").alias("users_changing"))
+
+
+def level_changes_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily upgrades, downgrades and listeners changing level."""
+    return build_level_changes_daily(read_play_log(spark, root))
