@@ -4,5 +4,3 @@ query-first lookup tables, data-quality reports and analytical summaries.
 
 Every job is a plain function over DataFrames; Spark plans and runs it.
 """
-
-__all__ = ["session"]

@@ -67,3 +67,16 @@ def test_approx_quantiles_rank_error(spark):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, f"{col} is not a value of the group"
             assert min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_keyed_lookup_returns_play_order(spark):
+    # rows made up for the test: one session written twice, the later file wins
+    from playlake.plans.lookups import build_session_playlist, lookup
+    rows = [("A", "F", "M", 1, "L", 1.0, "free", "X", 5, "s1", 10, "log_data/2026/03/2026-03-01-events.json", 1),
+            ("B", "F", "M", 0, "L", 1.0, "free", "X", 5, "s0", 10, "log_data/2026/03/2026-03-01-events.json", 2),
+            ("C", "F", "M", 1, "L", 1.0, "free", "X", 5, "s2", 10, "log_data/2026/03/2026-03-02-events.json", 0)]
+    ex = spark.createDataFrame(rows, "artist string, firstName string, gender string, itemInSession int, "
+                                     "lastName string, length double, level string, location string, "
+                                     "sessionId long, song string, userId int, source_file string, ts long")
+    out = lookup(build_session_playlist(ex), ["session_item_number"], user_id=10, session_id=5).collect()
+    assert [(r["session_item_number"], r["artist_name"]) for r in out] == [(0, "B"), (1, "C")]
