@@ -253,3 +253,34 @@ def build_level_changes_daily(log: DataFrame) -> DataFrame:
 def level_changes_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily upgrades, downgrades and listeners changing level."""
     return build_level_changes_daily(read_play_log(spark, root))
+
+
+def build_session_segments(log: DataFrame, gap_ms: int = 30 * 60 * 1000, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Per (sessionId, listener id as stored): hits, activity segments (a new
+    segment starts after more than ``gap_ms`` without a hit), the longest gap
+    in seconds and the first and last hit.
+
+    Gaps come from the previous hit, found inside (session, listener, hour)
+    buckets and, for a bucket's first hit, from the last hit of the bucket
+    before it, so no single window holds a whole busy session.
+    """
+    hits = log.filter(F.col("ts").isNotNull()).select(
+        "sessionId", "userId", "ts", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("b"))
+    key = ["sessionId", "userId"]
+    wb = Window.partitionBy(*key, "b").orderBy("ts")
+    hits = hits.withColumn("prev_local", F.lag("ts").over(wb))
+    s = hits.groupBy(*key, "b").agg(F.max("ts").alias("last_ts"))
+    s = s.withColumn("prev_bucket_last", F.lag("last_ts").over(Window.partitionBy(*key).orderBy("b")))
+    gaps = hits.join(s.select(*key, "b", "prev_bucket_last"), key + ["b"]) \
+        .withColumn("gap", F.col("ts") - F.coalesce("prev_local", "prev_bucket_last"))
+    return gaps.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("hits"),
+        (F.count_if(F.col("gap") > gap_ms) + 1).alias("segments"),
+        (F.max("gap") / F.lit(1000.0)).alias("max_gap_seconds"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def session_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions split at gaps of more than 30 minutes, to find reused or
+    shared session numbers."""
+    return build_session_segments(read_play_log(spark, root))

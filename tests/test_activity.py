@@ -6,6 +6,7 @@ from playlake.plans import activity, check_sql, lookups
 from conftest import assert_same_rows, duckdb_rows, sf_dir
 
 ACTIVITY_JOBS = ["daily_active_users", "session_stats", "page_status_summary", "log_union_daily", "level_changes_daily",
+                 "session_segments",
                  "log_daily_slice", "duplicate_rows_report", "user_level_history"]
 LOOKUP_JOBS = ["event_extract", "song_by_session_item", "session_playlist", "song_listeners",
                "song_listener_counts", "extract_csv_export", "listening_lookup_build"]
@@ -23,7 +24,7 @@ def test_lookup_job_matches_sql(spark, name):
     assert_same_rows(getattr(lookups, name)(spark, root), check_sql(name), root)
 
 
-@pytest.mark.parametrize("name", ["user_level_history", "level_changes_daily", "session_stats", "song_by_session_item",
+@pytest.mark.parametrize("name", ["user_level_history", "level_changes_daily", "session_segments", "session_stats", "song_by_session_item",
                                   "extract_csv_export", "duplicate_rows_report"])
 def test_on_odd_rows(spark, name):
     root = sf_dir("odd")
@@ -80,3 +81,10 @@ def test_keyed_lookup_returns_play_order(spark):
                                      "sessionId long, song string, userId int, source_file string, ts long")
     out = lookup(build_session_playlist(ex), ["session_item_number"], user_id=10, session_id=5).collect()
     assert [(r["session_item_number"], r["artist_name"]) for r in out] == [(0, "B"), (1, "C")]
+
+
+def test_session_segments_small_buckets(spark):
+    # one-minute buckets make gaps cross bucket edges
+    root = sf_dir("sf0.01")
+    log = spark.read.parquet(f"{root}/play_log.parquet")
+    assert_same_rows(activity.build_session_segments(log, bucket_ms=60_000), check_sql("session_segments"), root)
