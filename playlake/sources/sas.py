@@ -10,10 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# The decoding functions run in Python workers; ship them by value so the
+# workers need pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # All-zero IBM bytes (the number 0) decode through pandas as 16 ** -65.
 _IBM_ZERO_AS_DECODED = 16.0 ** -65
 
