@@ -228,10 +228,9 @@ def user_level_history(spark: SparkSession, root: str) -> DataFrame:
     return build_user_level_history(read_play_log(spark, root))
 
 
-def build_level_changes_daily(log: DataFrame) -> DataFrame:
-    """Per UTC day, listeners changing subscription level: free to paid,
-    paid to free, and any other change, taken from the level runs (a change
-    happens at the first play of the next run)."""
+def _level_changes(log: DataFrame) -> DataFrame:
+    """One row per level change: user, time of the first play of the new run,
+    old and new level."""
     history = build_user_level_history(log)
     runs = history.filter(F.col("valid_to").isNotNull()) \
         .select("user_id", F.col("level").alias("from_level"), F.col("valid_to").alias("changed_at"))
@@ -239,8 +238,15 @@ def build_level_changes_daily(log: DataFrame) -> DataFrame:
     starts = history.select(
         F.col("user_id").alias("u"), F.col("level").alias("to_level"), F.col("valid_from").alias("started_at"))
     # The next run starts where this one ends, with the other level.
-    changes = runs.join(starts, (runs["user_id"] == starts["u"]) & (runs["changed_at"] == starts["started_at"])
-                        & (runs["from_level"] != starts["to_level"]), "inner")
+    return runs.join(starts, (runs["user_id"] == starts["u"]) & (runs["changed_at"] == starts["started_at"])
+                     & (runs["from_level"] != starts["to_level"]), "inner").drop("u", "started_at")
+
+
+def build_level_changes_daily(log: DataFrame) -> DataFrame:
+    """Per UTC day, listeners changing subscription level: free to paid,
+    paid to free, and any other change, taken from the level runs (a change
+    happens at the first play of the next run)."""
+    changes = _level_changes(log)
     day = F.date_from_unix_date(F.floor(F.unix_millis("changed_at") / F.lit(86_400_000)).cast("int"))
     return changes.groupBy(day.alias("day")).agg(
         F.count_if((F.col("from_level") == "free") & (F.col("to_level") == "paid")).alias("upgrades"),
@@ -250,6 +256,35 @@ def build_level_changes_daily(log: DataFrame) -> DataFrame:
         F.countDistinct("user_id").alias("users_changing"))
 
 
+def build_level_change_listening(log: DataFrame, days: int = 7) -> DataFrame:
+    """Per level change, the listener's plays in the ``days`` before it and in
+    the ``days`` from it on.
+
+    A range join written as an equi-join: each change is repeated for the day
+    numbers its two windows touch, plays are keyed by (user, day), and the
+    exact window test runs after the join, so a very active listener is
+    spread over day keys instead of meeting every change as one group.
+    """
+    span = days * 86_400_000
+    changes = _level_changes(log).withColumn("at", F.unix_millis("changed_at"))
+    day_of = F.floor(F.col("at") / F.lit(86_400_000))
+    keyed = changes.withColumn("day", F.explode(F.sequence(day_of - days - 1, day_of + days + 1)))
+    plays_by_day = plays_with_user(log).select(
+        user_id_int("userId").alias("p_user"), F.col("ts"),
+        F.floor(F.col("ts") / F.lit(86_400_000)).alias("p_day"))
+    joined = keyed.join(plays_by_day, (keyed["user_id"] == plays_by_day["p_user"])
+                        & (keyed["day"] == plays_by_day["p_day"]), "left")
+    before = (F.col("ts") >= F.col("at") - span) & (F.col("ts") < F.col("at"))
+    after = (F.col("ts") >= F.col("at")) & (F.col("ts") < F.col("at") + span)
+    return joined.groupBy("user_id", "changed_at", "from_level", "to_level").agg(
+        F.count_if(before).alias("plays_before"), F.count_if(after).alias("plays_after"))
+
+
+def level_change_listening(spark: SparkSession, root: str) -> DataFrame:
+    """Plays in the week before and the week after each level change."""
+    return build_level_change_listening(read_play_log(spark, root))
+
+
 def level_changes_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily upgrades, downgrades and listeners changing level."""
     return build_level_changes_daily(read_play_log(spark, root))

@@ -6,7 +6,7 @@ from playlake.plans import activity, check_sql, lookups
 from conftest import assert_same_rows, duckdb_rows, sf_dir
 
 ACTIVITY_JOBS = ["daily_active_users", "session_stats", "page_status_summary", "log_union_daily", "level_changes_daily",
-                 "session_segments",
+                 "session_segments", "level_change_listening",
                  "log_daily_slice", "duplicate_rows_report", "user_level_history"]
 LOOKUP_JOBS = ["event_extract", "song_by_session_item", "session_playlist", "song_listeners",
                "song_listener_counts", "extract_csv_export", "listening_lookup_build"]
@@ -24,7 +24,7 @@ def test_lookup_job_matches_sql(spark, name):
     assert_same_rows(getattr(lookups, name)(spark, root), check_sql(name), root)
 
 
-@pytest.mark.parametrize("name", ["user_level_history", "level_changes_daily", "session_segments", "session_stats", "song_by_session_item",
+@pytest.mark.parametrize("name", ["user_level_history", "level_changes_daily", "session_segments", "level_change_listening", "session_stats", "song_by_session_item",
                                   "extract_csv_export", "duplicate_rows_report"])
 def test_on_odd_rows(spark, name):
     root = sf_dir("odd")
