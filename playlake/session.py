@@ -40,6 +40,9 @@ def build_session(master: str | None = None, app_name: str = "playlake",
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
+    # Keep the default catalog folder next to the job's other tables.
+    if "spark.checkpoint.dir" in conf and "spark.sql.warehouse.dir" not in conf:
+        conf["spark.sql.warehouse.dir"] = conf["spark.checkpoint.dir"].rstrip("/") + "/warehouse"
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
