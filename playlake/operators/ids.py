@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.session import shared_root
+
 
 def surrogate_id(df: DataFrame, name: str) -> DataFrame:
     """A unique 64-bit id per row; its values depend on the partitioning."""
@@ -23,8 +25,12 @@ def surrogate_id(df: DataFrame, name: str) -> DataFrame:
 def sorted_positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name``: each row's 0-based position in ``order``.  Rows equal in
     every order column may take their positions in any order."""
+    # Checkpointed to the shared folder: the counts and the positions must
+    # see the same sorted partitions, even if an executor is lost meanwhile.
+    shared_root(df.sparkSession)
     ordered = df.orderBy(*order).select(
-        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")).cache()
+        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid")) \
+        .checkpoint(eager=True)
     counts = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
