@@ -2,10 +2,11 @@
 the scheduled load gated on quality checks, the lake rebuild into
 partitioned Parquet, and incremental per-file loads.
 
-Every job writes under its own folder of the shared root.  Rows a job is
-about to append are checkpointed first, so the rows it reports and the rows
-it appends are the same even though appending changes what an anti join
-against the target would return.
+Every job writes under its own folder of the shared root.  Where a job
+reports the rows it appends, they are checkpointed first, so the rows it
+reports and the rows it appends are the same even though appending changes
+what an anti join against the target would return; loads that report
+nothing append straight from the anti join.
 """
 
 from __future__ import annotations
