@@ -10,13 +10,14 @@ anywhere; only the benchmark travels, in parts of bounded size.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,16 +179,16 @@ def match_block(texts: list[bytes], parts: Iterable[Passages]) -> Matches:
 
 
 def share_benchmark(benchmark: DataFrame, window: int, part_bytes: int) -> list[Broadcast]:
-    """The benchmark as broadcast parts of about ``part_bytes`` of text each,
-    loaded one after the other."""
+    """The benchmark as broadcast parts of about ``part_bytes`` of text each.
+    They hold pickled :class:`Passages`, which brings the class along."""
     texts = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
                              F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(size / part_bytes))
     part = F.pmod(F.xxhash64("text"), F.lit(count))
     context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(passages_of([(r.name, bytes(r.text)) for r in texts.filter(part == i).collect()], window))
-            for i in range(count)]
+    return [context.broadcast(cloudpickle.dumps(passages_of(
+        [(r.name, bytes(r.text)) for r in texts.filter(part == i).collect()], window))) for i in range(count)]
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, schema: str | object, give: Callable, window: int,
@@ -196,10 +197,12 @@ def _scan(docs: DataFrame, benchmark: DataFrame, schema: str | object, give: Cal
     text_at = docs.columns.index("text")
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Of several parts, only one at a time is in memory.
+        only = [pickle.loads(parts[0].value)] if len(parts) == 1 else None
         for batch in batches:
             texts = utf8_texts(batch.column(text_at))
             for start, stop in row_blocks(texts, block_bytes):
-                found = match_block(texts[start:stop].to_pylist(), (p.value for p in parts))
+                found = match_block(texts[start:stop].to_pylist(), only or (pickle.loads(p.value) for p in parts))
                 yield give(batch.slice(start, stop - start), found)
 
     return docs.mapInArrow(scan, schema)

@@ -152,19 +152,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
     total = vectors.count()
     pick = F.pmod(F.xxhash64("id", F.lit("fit")), F.lit(max(1, total // sample_rows))) == 0
     sample = vectors.filter(pick).toPandas()
-    spark, context = vectors.sparkSession, vectors.sparkSession.sparkContext
     schema = "query_id long, rank int, id long, distance double"
     if not len(sample):
-        return spark.createDataFrame([], schema)
+        return vectors.sparkSession.createDataFrame([], schema)
     tree = Tree(matrix(sample["v"]), branches, leaf_rows)
     one_in = max(1, total // calibration_queries)
     asked = vectors.filter(F.pmod(F.xxhash64("id", F.lit("ask")), F.lit(one_in)) == 0).collect()
     visits = calibrated_visits(vectors, tree, asked, k, recall) if asked else tree.leaves
-    shared_tree = context.broadcast(tree)
 
     @F.pandas_udf("int")
     def leaf(v: pd.Series) -> pd.Series:
-        return pd.Series(shared_tree.value.leaf_of(matrix(v)) if len(v) else [], dtype="int32")
+        return pd.Series(tree.leaf_of(matrix(v)) if len(v) else [], dtype="int32")
 
     indexed = vectors.withColumn("leaf", leaf("v"))
     sizes = dict(indexed.groupBy("leaf").count().collect())  # at most one row per leaf of the tree
@@ -174,7 +172,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
         out = []
         for query in matrix(v):
             chosen, rows = [], 0
-            for n, bin_ in enumerate(shared_tree.value.best_bins(query)):
+            for n, bin_ in enumerate(tree.best_bins(query)):
                 if n >= visits and rows > k:  # the query's own row may be among them
                     break
                 rows += sizes.get(bin_, 0)
