@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.session import shared_root
+
 OFFSET_STEPS = 1 << 20  # offsets are multiples of 1/OFFSET_STEPS, which adds up exactly in a double
 
 
@@ -55,23 +57,25 @@ def plan_mix(rows: DataFrame, source: Column, size: Column, tie: Column, weights
 
     ``copies`` is how often the mix takes the row: its source's rate rounded
     down or up, at most ``most`` rounded up.  The same rows, ``tie`` values and
-    ``seed`` give the same copies.  A source is cut into bands of like sizes,
-    and those into parts of about ``part_rows`` rows by the hash of ``tie``, so
-    that no task numbers a whole source.
+    ``seed`` give the same copies.  A source is cut into bands, one for each
+    doubling of the size, and those into parts by the hash of ``tie``, so that
+    no task numbers more than about ``part_rows`` rows together.
 
     A null source is a source of its own.  Sizes of null count as 0, and a
     source without any size is not taken.  Input columns with the names of the
     four results are replaced; an empty table stays empty.
     """
     parts = max(1, math.ceil(rows.count() / part_rows))
-    band = F.floor(F.log2(F.col("__size") + F.lit(1)) * 16).cast("int")
+    band = F.floor(F.log2(F.col("__size") + F.lit(1))).cast("int")
     placed = rows.withColumns({
         # null sorts after every name
         "__src": F.coalesce(F.concat(F.lit("a"), source.cast("string")), F.lit("b")),
         "__size": F.coalesce(size, F.lit(0)).cast("long"), "__tie": F.xxhash64(tie)}) \
         .withColumns({"__band": band, "__part": F.pmod("__tie", F.lit(parts)).cast("int")})
+    # Stored: two parts of the plan use them, and sizes may be costly to tell.
+    shared_root(rows.sparkSession)
     cells = placed.groupBy("__src", "__band", "__part").agg(
-        F.count(F.lit(1)).alias("__rows"), F.sum("__size").alias("__words"))
+        F.count(F.lit(1)).alias("__rows"), F.sum("__size").alias("__words")).checkpoint()
     targets = source_targets(cells.groupBy("__src").agg(F.sum("__words").alias("source_size")), weights, most)
     earlier = Window.partitionBy("__src").orderBy("__band", "__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = cells.withColumn("__start", F.coalesce(F.sum("__rows").over(earlier), F.lit(0))) \
