@@ -1,9 +1,10 @@
 """Exact and approximate quantiles per group, computed without gathering a
 group's values in one task.
 
-Exact quantiles use a distributed sort: every value gets its position in
-(group, value) order (``sorted_positions``), and only the rows at the wanted
-positions are kept and interpolated.
+Exact quantiles count the rows of each distinct value first, so a constant
+column is one row.  The distinct values are sorted over all tasks, running
+counts give the positions that each of them covers, and the values at the
+wanted positions are interpolated.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.operators.ids import sorted_positions
-from playlake.operators.sizing import broadcast_if_small
+from playlake.session import shared_root
 
 
 def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
@@ -20,34 +20,34 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: list[floa
     ``p * (n - 1)`` from 0 in sorted order) of ``value`` per ``group``.
 
     NULL and NaN values are ignored.  Returns one row per group with columns
-    ``q0, q1, …`` following ``probs`` (NULL for an empty group).
+    ``q0, q1, …`` following ``probs``.
     """
-    vals = long_df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")) \
-        .filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    ranked = sorted_positions(vals, [F.col("g"), F.col("v")], "rank")
-    group_rows = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    group_offsets = group_rows.select("g", "n", F.coalesce(F.sum("n").over(
-        Window.orderBy("g").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("goff"))
-
-    targets = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("n") - 1)
-        targets.append(group_offsets.select(
-            "g", F.lit(i).alias("qi"), (F.col("goff") + F.floor(pos)).cast("long").alias("lo"),
-            (F.col("goff") + F.ceil(pos)).cast("long").alias("hi"), (pos - F.floor(pos)).alias("frac")))
-    t = targets[0]
-    for x in targets[1:]:
-        t = t.unionByName(x)
-    t = broadcast_if_small(t.cache())
-    want = t.select("lo").union(t.select("hi")).distinct().withColumnRenamed("lo", "rank")
-
-    picked = ranked.join(F.broadcast(want), "rank").select("rank", "v")
-    lo = picked.withColumnRenamed("rank", "lo").withColumnRenamed("v", "v_lo")
-    hi = picked.withColumnRenamed("rank", "hi").withColumnRenamed("v", "v_hi")
-    q = t.join(lo, "lo").join(hi, "hi") \
-        .select("g", "qi", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("q"))
-    wide = q.groupBy("g").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
-    return wide.select(F.col("g").alias(group), *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+    counts = long_df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")) \
+        .filter(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    shared_root(long_df.sparkSession)
+    # Stored, so that every use sees the same sorted partitions.
+    ordered = counts.orderBy("g", "v").withColumns(
+        {"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()}).checkpoint()
+    before = F.sum("n").over(Window.partitionBy("part", "g").orderBy("at").rowsBetween(Window.unboundedPreceding, -1))
+    # One row per group and partition that holds some of it.
+    parts = ordered.groupBy("g", "part").agg(F.sum("n").alias("rows"))
+    earlier = Window.partitionBy("g").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("g", "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"),
+                          F.sum("rows").over(Window.partitionBy("g")).alias("total"))
+    first = F.col("start") + F.coalesce(F.col("before"), F.lit(0))
+    ranked = ordered.withColumn("before", before).join(starts, ["g", "part"]) \
+        .select("g", "v", "total", first.alias("first"), (first + F.col("n") - 1).alias("last"))
+
+    def value_at(position: F.Column) -> F.Column:
+        return F.max(F.when(position.between(F.col("first"), F.col("last")), F.col("v")))
+
+    places = [F.lit(p) * (F.col("total") - 1) for p in probs]
+    ends = ranked.groupBy("g").agg(
+        F.first("total").alias("total"), *[value_at(F.floor(p)).alias(f"lo{i}") for i, p in enumerate(places)],
+        *[value_at(F.ceil(p)).alias(f"hi{i}") for i, p in enumerate(places)])
+    return ends.select(F.col("g").alias(group), *[
+        (F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * (p - F.floor(p))).alias(f"q{i}")
+        for i, p in enumerate(places)])
 
 
 def approx_quantiles(long_df: DataFrame, group: str, value: str, probs: list[float],

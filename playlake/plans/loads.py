@@ -339,18 +339,22 @@ def second_title_load(spark: SparkSession, table: str, incoming: DataFrame) -> D
     return new
 
 
-def user_guard_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def user_guard_rows(stored: DataFrame, incoming: DataFrame, spread: int = 16) -> DataFrame:
     """The literal guard of the original warehouse load: ``user_id NOT IN``
     the users of stored plays whose user, start time and session are all
     known.  An empty set lets every row through; otherwise a NULL user never
     passes.  Written as an emptiness test plus an anti join, so the stored
-    users are shuffled rather than broadcast whatever their number."""
+    users are shuffled rather than broadcast whatever their number.  Each of
+    them is repeated for ``spread`` shares of the incoming plays, so a listener
+    with very many plays is spread over as many tasks."""
     users = stored.filter(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()
                           & F.col("session_id").isNotNull()).select(F.col("user_id").alias("__u")).distinct()
     if users.limit(1).count() == 0:
         return incoming
+    users = users.withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    share = F.pmod(F.xxhash64("start_time", "session_id"), F.lit(spread)).cast("int")
     return incoming.filter(F.col("user_id").isNotNull()).join(
-        users, incoming["user_id"] == users["__u"], "left_anti")
+        users, (F.col("user_id") == F.col("__u")) & (share == F.col("__share")), "left_anti")
 
 
 # ---------------------------------------------------------------- scheduled load

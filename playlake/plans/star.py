@@ -104,8 +104,7 @@ def number_fact(fact: DataFrame, name: str = "songplay_id", start=1) -> DataFram
 
 
 def build_songplays_by_title(log: DataFrame, song_files: DataFrame) -> DataFrame:
-    fact = number_fact(title_matched_plays(log, song_files))
-    return fact.select(*FACT_COLUMNS)
+    return surrogate_id(title_matched_plays(log, song_files), "songplay_id").select(*FACT_COLUMNS)
 
 
 def songplays_by_title(spark: SparkSession, root: str) -> DataFrame:
@@ -303,11 +302,13 @@ def build_unmatched_plays(log: DataFrame, song_files: DataFrame) -> DataFrame:
         "artist", "song", "userId", whole_seconds("length").alias("length_seconds"))
     c = catalogue_records(song_files).filter(F.col("song_id").isNotNull()).select(
         "title", "artist_name", whole_seconds("duration").alias("_dur_s")).distinct()
-    un = p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"])
-                & (p["length_seconds"] == c["_dur_s"]), "left_anti")
-    return un.groupBy("artist", "song", "length_seconds").agg(
+    # Whether a play matches depends on the grouping columns alone, so a hit
+    # song is one row by the time it meets the catalogue.
+    p = p.groupBy("artist", "song", "length_seconds").agg(
         F.count(F.lit(1)).alias("plays"),
         F.countDistinct(F.when(has_user("userId"), F.col("userId"))).alias("distinct_users"))
+    return p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"])
+                  & (p["length_seconds"] == c["_dur_s"]), "left_anti")
 
 
 def unmatched_plays(spark: SparkSession, root: str) -> DataFrame:

@@ -40,16 +40,17 @@ EVENT_COLUMNS = [f.name for f in LOG_SCHEMA.fields if f.name != "source_file"]
 MIN_DELAY = timedelta(days=5)
 
 
-def read_log_stream(spark: SparkSession, files_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The daily log files under ``files_glob`` as a stream, oldest file first.
+def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The daily log files under ``folder``, at any depth, as a stream, oldest file first.
 
     ``source_file`` is taken from the rows when present, else from the path
     of the file each row came from (``log_data/YYYY/MM/YYYY-MM-DD-events.json``).
     """
-    reader = spark.readStream.schema(LOG_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(LOG_SCHEMA).option("latestFirst", "false") \
+        .option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.json(files_glob)
+    df = reader.json(folder)
     from_path = F.regexp_extract(F.col("_metadata.file_path"), r"(log_data/\d{4}/\d{2}/[^/]+-events\.json)", 1)
     return df.withColumn("source_file", F.coalesce(F.col("source_file"), from_path))
 

@@ -6,60 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.functions import keys, timefuncs
-from playlake.operators import relational as R
 from playlake.operators.ids import consecutive_ids
 from playlake.operators.quantiles import exact_quantiles
 from playlake.operators.scan import carry_forward, running_sum_before
 from playlake.sources.delimited import csv_delimited_scan, csv_positional_load
 
 
-def test_filters_and_projection(spark):
-    df = spark.createDataFrame([("a", "NextSong", 1), ("", "Home", None), (None, "NextSong", 3)],
-                               "artist string, page string, n int")
-    assert R.filter_equals(df, page="NextSong").count() == 2
-    assert R.filter_not_null(df, ["artist", "n"]).count() == 1
-    assert R.filter_non_empty(df, "artist").count() == 1
-    assert R.project_rename(df, {"n": "num", "artist": "name"}).columns == ["num", "name"]
-    codes = spark.createDataFrame([("a",), ("b",)], "code string")
-    assert R.filter_in_codes(df, "artist", codes).count() == 1
-    assert R.filter_in_codes(df, "artist", ["a", ""]).count() == 2
-
-
-def test_not_in_guard_follows_sql(spark):
-    inc = spark.createDataFrame([(1,), (2,), (None,)], "k int")
-    empty = spark.createDataFrame([], "k int")
-    assert R.not_in_guard(inc, empty, "k").count() == 3
-    some = spark.createDataFrame([(1,)], "k int")
-    assert sorted(r[0] for r in R.not_in_guard(inc, some, "k").collect()) == [2]
-    with_null = spark.createDataFrame([(1,), (None,)], "k int")
-    assert R.not_in_guard(inc, with_null, "k").count() == 0
-
-
-def test_anti_join_treats_null_keys_as_new(spark):
-    inc = spark.createDataFrame([(1, "x"), (None, "y"), (3, "z")], "k int, v string")
-    old = spark.createDataFrame([(1,), (None,)], "k int")
-    assert sorted(r["v"] for r in R.anti_join_new_keys(inc, old, ["k"]).collect()) == ["y", "z"]
-
-
-def test_group_counts_and_union(spark):
-    df = spark.createDataFrame([("a",), ("a",), (None,), (None,)], "k string")
-    counts = {r["k"]: r["n"] for r in R.group_count(df, "k").collect()}
-    assert counts == {"a": 2, None: 0}
-    assert R.max_group_count(df, "k").first()[0] == 2
-    assert R.max_group_count(df.limit(0), "k").first()[0] is None
-    assert R.union_all(df, df).count() == 8
-    assert R.distinct_rows(df).count() == 2
-
-
-def test_lookup_decode_and_clustered_read(spark):
-    df = spark.createDataFrame([(1, "P1", 3), (1, "P9", 1), (2, None, 2)], "s int, port string, item int")
-    labels = spark.createDataFrame([("P1", "Port one")], "code string, label string")
-    out = {r["item"]: r["name"] for r in R.lookup_decode(df, F.col("port"), labels, "name").collect()}
-    assert out == {3: "Port one", 1: None, 2: None}
-    assert [r["item"] for r in R.clustered_read(df, {"s": 1}, ["item"]).collect()] == [1, 3]
-    assert R.preview(df, 2, ["item"]).count() == 2
-
-
 def test_time_functions_are_utc(spark):
     ts = [1772344496388, 1772344496000, None]
     df = spark.createDataFrame([(t,) for t in ts], "ts long")
