@@ -319,3 +319,23 @@ def session_segments(spark: SparkSession, root: str) -> DataFrame:
     """Sessions split at gaps of more than 30 minutes, to find reused or
     shared session numbers."""
     return build_session_segments(read_play_log(spark, root))
+
+
+def build_listener_retention(log: DataFrame) -> DataFrame:
+    days = F.unix_date(utc_date("ts"))
+    monday = F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))  # day 0 was a Thursday
+    # A listener's weeks are few, however many plays they have.
+    weeks = plays_with_user(log).filter(F.col("ts").isNotNull()).groupBy("userId").agg(F.collect_set(monday).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")) \
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")) \
+        .agg(F.count(F.lit(1)).alias("active_listeners"))
+    # Everyone in a cohort plays in its first week.
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_listeners"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_later", "cohort_size", "active_listeners",
+        (F.col("active_listeners") / F.col("cohort_size")).alias("retention"))
+
+
+def listener_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Of the listeners who first played in a week, how many play in each later week."""
+    return build_listener_retention(read_play_log(spark, root))

@@ -297,21 +297,69 @@ def artist_reach(spark: SparkSession, root: str) -> DataFrame:
     return build_artist_reach(songplays_keyed(spark, root))
 
 
-def build_unmatched_plays(log: DataFrame, song_files: DataFrame) -> DataFrame:
-    p = plays(log).filter(F.col("ts").isNotNull()).select(
-        "artist", "song", "userId", whole_seconds("length").alias("length_seconds"))
+def _without_match(groups: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Groups of plays by (artist, song, length_seconds) that the catalogue does not match."""
     c = catalogue_records(song_files).filter(F.col("song_id").isNotNull()).select(
         "title", "artist_name", whole_seconds("duration").alias("_dur_s")).distinct()
+    return groups.join(c, (groups["song"] == c["title"]) & (groups["artist"] == c["artist_name"])
+                       & (groups["length_seconds"] == c["_dur_s"]), "left_anti")
+
+
+def build_unmatched_plays(log: DataFrame, song_files: DataFrame) -> DataFrame:
     # Whether a play matches depends on the grouping columns alone, so a hit
     # song is one row by the time it meets the catalogue.
-    p = p.groupBy("artist", "song", "length_seconds").agg(
+    p = plays(log).filter(F.col("ts").isNotNull())
+    groups = p.groupBy("artist", "song", whole_seconds("length").alias("length_seconds")).agg(
         F.count(F.lit(1)).alias("plays"),
         F.countDistinct(F.when(has_user("userId"), F.col("userId"))).alias("distinct_users"))
-    return p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"])
-                  & (p["length_seconds"] == c["_dur_s"]), "left_anti")
+    return _without_match(groups, song_files)
 
 
 def unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
     """Plays the flagship fact cannot match to the catalogue, grouped by
     (artist, song, whole seconds) for a backfill of the catalogue."""
     return build_unmatched_plays(read_play_log(spark, root), read_song_files(spark, root))
+
+
+def build_unmatched_play_repair(log: DataFrame, song_files: DataFrame) -> DataFrame:
+    def relaxed(name: str) -> F.Column:
+        return F.lower(F.trim(name))
+
+    groups = plays(log).filter(F.col("ts").isNotNull()).groupBy("artist", "song", "length") \
+        .agg(F.count(F.lit(1)).alias("plays")).withColumn("length_seconds", whole_seconds("length"))
+    left = _without_match(groups, song_files).drop("length_seconds") \
+        .withColumns({"_song": relaxed("song"), "_artist": relaxed("artist")})
+    c = catalogue_records(song_files).filter(F.col("song_id").isNotNull() & F.col("duration").isNotNull()).select(
+        relaxed("title").alias("_title"), relaxed("artist_name").alias("_name"), "song_id", "artist_id", "duration").distinct()
+    gap = F.col("duration") - F.col("length")
+    best = F.min(F.when(gap.isNotNull(), F.struct(
+        F.abs(gap).alias("away"), "song_id", F.col("artist_id").isNull().alias("no_artist"), "artist_id", "duration")))
+    return left.join(c, (left["_song"] == c["_title"]) & (left["_artist"] == c["_name"]), "left") \
+        .groupBy("artist", "song", "length", "plays").agg(best.alias("best")).select(
+            "artist", "song", "length", "plays", "best.song_id", "best.artist_id",
+            (F.col("best.duration") - F.col("length")).alias("duration_gap"))
+
+
+def unmatched_play_repair(spark: SparkSession, root: str) -> DataFrame:
+    """For plays without a match, the catalogue song of the same title and
+    artist, case and outer spaces aside, that is nearest in length."""
+    return build_unmatched_play_repair(read_play_log(spark, root), read_song_files(spark, root))
+
+
+def build_songs_heard_together(fact: DataFrame, most: int = 10) -> DataFrame:
+    heard = fact.select("user_id", "session_id", "song_id").distinct()
+    other = heard.withColumnRenamed("song_id", "partner_song_id")
+    # Each pair is counted once, then reported for both of its songs.
+    pairs = heard.join(other, ["user_id", "session_id"]).filter("song_id < partner_song_id") \
+        .groupBy("song_id", "partner_song_id").agg(F.count(F.lit(1)).alias("shared_sessions"))
+    both = pairs.select(F.inline(F.array(
+        F.struct("song_id", "partner_song_id", "shared_sessions"),
+        F.struct(F.col("partner_song_id").alias("song_id"), F.col("song_id").alias("partner_song_id"), "shared_sessions"))))
+    order = Window.partitionBy("song_id").orderBy(F.desc("shared_sessions"), "partner_song_id")
+    return both.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most) \
+        .select("song_id", "rank", "partner_song_id", "shared_sessions")
+
+
+def songs_heard_together(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalogue song, the ten songs that share most listening sessions with it."""
+    return build_songs_heard_together(songplays_keyed(spark, root))

@@ -5,10 +5,10 @@ from playlake.plans import activity, check_sql, lookups
 
 from conftest import assert_same_rows, duckdb_rows, sf_dir
 
-ACTIVITY_JOBS = ["daily_active_users", "session_stats", "page_status_summary", "log_union_daily", "level_changes_daily",
+ACTIVITY_JOBS = ["listener_retention_weekly", "daily_active_users", "session_stats", "page_status_summary", "log_union_daily", "level_changes_daily",
                  "session_segments", "level_change_listening",
                  "log_daily_slice", "duplicate_rows_report", "user_level_history"]
-LOOKUP_JOBS = ["event_extract", "song_by_session_item", "session_playlist", "song_listeners",
+LOOKUP_JOBS = ["keyed_table_lookups", "event_extract", "song_by_session_item", "session_playlist", "song_listeners",
                "song_listener_counts", "extract_csv_export", "listening_lookup_build"]
 
 

@@ -50,3 +50,24 @@ def test_hot_song_partition_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_keys_are_counted_before_the_join(spark):
+    """A key with a third of all rows reaches the joins, sorts and checks as one row."""
+    from playlake.operators.quality import missing_references
+    from playlake.operators.quantiles import exact_quantiles
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"), F.lit("c").alias("g"))
+    known = spark.range(0, 30_000, 2).withColumnRenamed("id", "k")
+    got = missing_references(rows, "k", known, "k").first()
+    values = [7 if i % 3 == 0 else i for i in range(30_000)]
+    missing = [v for v in values if v % 2]
+    assert (got.missing_rows, got.missing_keys) == (len(missing), len(set(missing)))
+    q = exact_quantiles(rows, "g", "k", [0.25, 0.5]).first()
+    ordered = sorted(values)
+    place = [(len(values) - 1) * p for p in (0.25, 0.5)]
+    want = [ordered[int(p)] + (ordered[int(p) + 1] - ordered[int(p)]) * (p - int(p)) for p in place]
+    assert [q.q0, q.q1] == want
+    log, cat = _log_and_catalogue(spark, n=3000, songs=30)
+    un = star.build_unmatched_plays(log, cat.filter("path <> 'song_data/0.json'")).collect()
+    assert [(r["song"], r["plays"]) for r in un] == [("Song 0", 1000)]

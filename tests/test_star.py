@@ -6,7 +6,8 @@ from conftest import assert_same_rows, sf_dir
 
 STAR_JOBS = ["songplays_keyed", "dim_users", "dim_songs", "dim_artists", "dim_time_all_events",
              "time_from_plays", "time_from_fact", "songplays_numbered", "latest_user_level",
-             "plays_by_hour_level", "top_songs_monthly", "artist_reach", "unmatched_plays"]
+             "plays_by_hour_level", "top_songs_monthly", "artist_reach", "unmatched_plays",
+             "unmatched_play_repair", "songs_heard_together"]
 
 
 @pytest.mark.parametrize("name", STAR_JOBS)
@@ -16,7 +17,8 @@ def test_star_job_matches_sql(spark, name):
     assert_same_rows(df, check_sql(name), root)
 
 
-@pytest.mark.parametrize("name", ["songplays_keyed", "dim_users", "latest_user_level", "unmatched_plays"])
+@pytest.mark.parametrize("name", ["songplays_keyed", "dim_users", "latest_user_level", "unmatched_plays",
+                                  "unmatched_play_repair", "songs_heard_together"])
 def test_star_job_on_odd_rows(spark, name):
     root = sf_dir("odd")
     df = getattr(star, name)(spark, root)
