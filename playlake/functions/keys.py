@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlake.functions.timefuncs import utc_text
 
@@ -77,3 +78,11 @@ def cast_columns(df, types: dict[str, str], lenient: bool = True):
             c = F.when(F.trim(c) == "", F.lit(None)).otherwise(c)
         out[name] = c.try_cast(type_name) if lenient else c.cast(type_name)
     return df.withColumns(out)
+
+
+def typed_text(text: Column, kind: T.DataType) -> Column:
+    """Text as a value of ``kind``; what does not convert gives NULL.  Whole-number
+    columns take the integer part of a number with a fraction or exponent."""
+    if isinstance(kind, (T.IntegerType, T.LongType)):
+        return F.when(text.rlike(r"^-?\d+$"), text.try_cast(kind)).otherwise(text.try_cast("double").try_cast(kind))
+    return text if isinstance(kind, T.StringType) else text.try_cast(kind)

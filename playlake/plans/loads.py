@@ -13,22 +13,24 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlake.functions.keys import user_id_int
+from playlake.functions.keys import typed_text, user_id_int
 from playlake.functions.timefuncs import calendar_parts, epoch_ms_to_timestamp, epoch_seconds
-from playlake.operators.quality import enforce, stack
+from playlake.operators.quality import enforce, run_query_checks, stack, store_report
 from playlake.plans import star
 from playlake.plans.lookups import build_event_extract
 from playlake.plans.quality import materialize
 from playlake.session import new_work_dir, path_exists, shared_root
-from playlake.sinks.files import write_parquet, write_partitioned
-from playlake.sinks.tables import (create_namespace, dimension_load, ensure_tables, insert_into, reset_tables,
+from playlake.sinks.files import write_keyed_table, write_parquet, write_partitioned
+from playlake.sinks.tables import (LOAD_MODES, create_namespace, dimension_load, ensure_tables, insert_into, reset_tables,
                                    rows_with_new_keys)
 from playlake.sources.catalogue import CATALOGUE_SCHEMA, infer_song_json, parse_song_bodies
+from playlake.sources.delimited import csv_positional_load
 from playlake.sources.logs import read_json_paths
 from playlake.sources.tables import read_play_log, read_song_files, table_path
 
@@ -78,7 +80,10 @@ SCHEDULED_TABLES = dict(WAREHOUSE_TABLES, songplays=SONGPLAYS_HASHED)
 WAREHOUSE_KEYS = {"songplays": (["user_id", "start_time", "session_id"], True), "users": (["user_id"], False),
                   "songs": (["song_id"], False), "artists": (["artist_id"], False),
                   "time": (["start_time"], False)}
-SOURCE_FORMATS = ("parquet", "json", "csv")
+SOURCE_FORMATS = ("parquet", "delimited", "json", "json_paths")
+# Names in the log of the staging columns whose case differs.
+LOG_NAMES = {"firstname": "firstName", "iteminsession": "itemInSession", "lastname": "lastName",
+             "sessionid": "sessionId", "useragent": "userAgent", "userid": "userId"}
 
 
 def new_namespace(spark: SparkSession, job: str) -> str:
@@ -95,8 +100,7 @@ def events_for_staging(log: DataFrame) -> DataFrame:
     ('' gives NULL), sign-up time truncated to whole milliseconds."""
     out = []
     for f in STAGING_EVENTS.fields:
-        src = {"firstname": "firstName", "iteminsession": "itemInSession", "lastname": "lastName",
-               "sessionid": "sessionId", "useragent": "userAgent", "userid": "userId"}.get(f.name, f.name)
+        src = LOG_NAMES.get(f.name, f.name)
         if f.name == "userid":
             c = user_id_int(src)
         elif f.name == "registration":
@@ -107,29 +111,58 @@ def events_for_staging(log: DataFrame) -> DataFrame:
     return log.select(*out)
 
 
-def read_source(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    if fmt not in SOURCE_FORMATS:
-        raise ValueError(f"unknown source format {fmt!r}; expected one of {SOURCE_FORMATS}")
-    return spark.read.format(fmt).load(path)
-
-
 def stage_events(spark: SparkSession, table: str, log: DataFrame) -> None:
     """Empty the events staging table and load every log row into it."""
     insert_into(spark, table, events_for_staging(log), overwrite=True)
 
 
 def stage_songs(spark: SparkSession, table: str, song_files: DataFrame) -> None:
-    """Empty the song staging table and load one row per song file."""
-    insert_into(spark, table, parse_song_bodies(song_files), overwrite=True)
-
-
-def stage_reload(spark: SparkSession, table: str, path: str, fmt: str, kind: str) -> None:
-    """Reload a staging table from files; the format is checked before the
-    table is emptied."""
+    """Empty the song staging table and load one row per song file; records
+    that are already parsed are taken as they are."""
+    insert_into(spark, table, star.catalogue_records(song_files).select(*STAGING_SONGS.names), overwrite=True)
+
+
+def read_for_staging(spark: SparkSession, path: str, fmt: str, kind: str, sep: str = ",", header_lines: int = 1,
+                     json_paths: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Files at ``path`` as rows of a staging table; ``kind`` is ``events`` or ``songs``.
+
+    ``delimited``   text fields by position, in the order ``fields`` (the table's
+                    own by default), separated by ``sep``, after ``header_lines``
+                    (0 or 1) lines per file; an empty field gives NULL
+    ``json``        objects by key name: one per line for events, one per file
+                    or line for songs
+    ``json_paths``  one object per line, read through one path per column
+    ``parquet``     the log table or the table of raw song files
+    """
+    schema = {"events": STAGING_EVENTS, "songs": STAGING_SONGS}[kind]
+    if fmt == "json_paths":
+        return read_json_paths(spark, path, json_paths or ["$." + (LOG_NAMES.get(f.name, f.name) if kind == "events" else f.name)
+                                                           for f in schema.fields], schema)
+    if fmt == "delimited":
+        rows = csv_positional_load(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in fields or schema.names]),
+                                   sep, header_lines)
+    elif fmt == "json":
+        names = [LOG_NAMES.get(c, c) if kind == "events" else c for c in schema.names]
+        rows = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in names])) \
+            .option("multiLine", kind == "songs").json(path).toDF(*schema.names)
+    else:
+        rows = spark.read.parquet(path)
+        return events_for_staging(rows) if kind == "events" else parse_song_bodies(rows)
+    return rows.select(*[typed_text(F.when(F.col(f.name) != "", F.col(f.name)), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def stage_reload(spark: SparkSession, table: str, path: str, fmt: str, kind: str, **options) -> None:
+    """Empty a staging table and fill it from files, as :func:`read_for_staging`
+    reads them; an unknown format is refused before the table is touched."""
     if fmt not in SOURCE_FORMATS:
         raise ValueError(f"unknown source format {fmt!r}; expected one of {SOURCE_FORMATS}")
-    src = read_source(spark, path, fmt)
-    (stage_events if kind == "events" else stage_songs)(spark, table, src)
+    insert_into(spark, table, read_for_staging(spark, path, fmt, kind, **options), overwrite=True)
+
+
+def staged_log(events: DataFrame) -> DataFrame:
+    """Staged events under the log's own column names, listener ids as text."""
+    return events.select(*[F.col(c).alias(LOG_NAMES.get(c, c)) for c in events.columns if c != "userid"],
+                         F.col("userid").cast("string").alias("userId"))
 
 
 def stage_events_reload(spark: SparkSession, root: str) -> DataFrame:
@@ -149,22 +182,18 @@ def stage_songs_reload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_tables_reset(spark: SparkSession, root: str) -> DataFrame:
-    """Create the namespace, drop and recreate the typed staging and star
-    tables, and report each table's columns and (zero) rows.  The input
-    tables' columns are checked against what staging needs first."""
-    needed = {"play_log": ["artist", "ts", "userId", "sessionId", "page"], "song_files": ["body"]}
-    for name, cols in needed.items():
-        have = set(spark.read.parquet(table_path(root, name)).columns)
-        missing = [c for c in cols if c not in have]
-        if missing:
-            raise ValueError(f"{name} lacks {missing}")
+    """Load the staging and star tables, drop and recreate them for a full
+    reload, and report each table's rows before and after."""
     ns = new_namespace(spark, "star")
+    ensure_tables(spark, ns, WAREHOUSE_TABLES)
+    warehouse_load_once(spark, ns, read_play_log(spark, root), read_song_files(spark, root), count_added=False)
+    before = materialize(_stored_rows(spark, ns, list(WAREHOUSE_TABLES), "rows_before"))
     reset_tables(spark, ns, WAREHOUSE_TABLES)
-    parts = [spark.table(f"{ns}.{t}").agg(F.lit(t).alias("table_name"),
-                                           F.lit(len(WAREHOUSE_TABLES[t].fields)).alias("columns"),
-                                           F.count(F.lit(1)).alias("rows"))
-             for t in WAREHOUSE_TABLES]
-    return stack(parts)
+    return before.join(_stored_rows(spark, ns, list(WAREHOUSE_TABLES), "rows_after"), "table_name")
+
+
+def _stored_rows(spark: SparkSession, ns: str, tables: list[str], name: str = "stored_rows") -> DataFrame:
+    return stack([spark.table(f"{ns}.{t}").agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias(name)) for t in tables])
 
 
 # ---------------------------------------------------------------- appends
@@ -293,10 +322,12 @@ def warehouse_load_once(spark: SparkSession, ns: str, log: DataFrame, song_files
     return added if count_added else {}
 
 
-def warehouse_star_load(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
+def warehouse_star_load(spark: SparkSession, root: str, runs: int = 2, namespace: str | None = None) -> DataFrame:
     """Stage and load the warehouse star schema twice; rows added per run and
-    table (the second run adds nothing)."""
-    ns = new_namespace(spark, "warehouse")
+    table (the second run adds nothing).  With a ``namespace`` the tables
+    outlive the job, and a later one adds only what they lack."""
+    ns = namespace or new_namespace(spark, "warehouse")
+    create_namespace(spark, ns, f"{shared_root(spark)}/{ns}.db")
     ensure_tables(spark, ns, WAREHOUSE_TABLES)
     log, songs = read_play_log(spark, root), read_song_files(spark, root)
     report = []
@@ -306,19 +337,25 @@ def warehouse_star_load(spark: SparkSession, root: str, runs: int = 2) -> DataFr
     return spark.createDataFrame(report, "run int, table_name string, rows_added bigint")
 
 
-def daily_star_increment(spark: SparkSession, root: str) -> DataFrame:
+def daily_star_increment(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
     """Run the warehouse load once per daily log file in date order (each run
-    stages that file's rows and the whole catalogue); stored rows per table."""
-    ns = new_namespace(spark, "daily")
+    stages that file's rows and the whole catalogue); stored rows per table.
+
+    The log is split by file and the catalogue parsed once, before the first
+    run.  With a ``namespace`` the tables outlive the job; a file that is
+    loaded again adds nothing."""
+    ns = namespace or new_namespace(spark, "daily")
+    create_namespace(spark, ns, f"{shared_root(spark)}/{ns}.db")
     ensure_tables(spark, ns, WAREHOUSE_TABLES)
-    log, songs = read_play_log(spark, root), read_song_files(spark, root)
+    work = new_work_dir(spark, "daily_files")
+    read_play_log(spark, root).withColumn("file", F.col("source_file")).repartitionByRange("file", "ts") \
+        .write.partitionBy("file").parquet(f"{work}/log")
+    parse_song_bodies(read_song_files(spark, root)).write.parquet(f"{work}/songs")
+    log, songs = spark.read.parquet(f"{work}/log"), spark.read.parquet(f"{work}/songs")
     # The file list is one short name per day.
-    files = [r[0] for r in log.select("source_file").distinct().orderBy("source_file").collect()]
-    for f in files:
-        warehouse_load_once(spark, ns, log.filter(F.col("source_file") == f), songs, count_added=False)
-    parts = [spark.table(f"{ns}.{t}").agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("stored_rows"))
-             for t in ["songplays", "users", "songs", "artists", "time"]]
-    return stack(parts)
+    for row in log.select("file").distinct().orderBy("file").collect():
+        warehouse_load_once(spark, ns, log.filter(F.col("file") == row.file).drop("file"), songs, count_added=False)
+    return _stored_rows(spark, ns, ["songplays", "users", "songs", "artists", "time"])
 
 
 def stage_json_paths(spark: SparkSession, table: str, path: str, json_paths: list[str]) -> DataFrame:
@@ -359,21 +396,25 @@ def user_guard_rows(stored: DataFrame, incoming: DataFrame, spread: int = 16) ->
 
 # ---------------------------------------------------------------- scheduled load
 
-def run_checked_star_load(spark: SparkSession, root: str, ns: str, report_path: str,
-                          raise_on_failure: bool = True) -> DataFrame:
-    """Stage inputs, append the hash-keyed fact, load the dimensions, then run
-    the four load checks.  The report is written first; then the run fails
-    (``QualityGateFailed``) if any check failed."""
-    reset_tables(spark, ns, SCHEDULED_TABLES)
-    log, songs = read_play_log(spark, root), read_song_files(spark, root)
+def load_scheduled_tables(spark: SparkSession, ns: str, log: DataFrame, songs: DataFrame) -> None:
+    """Create missing tables, stage the inputs, append the fact rows whose id
+    is not stored yet, and replace the dimensions.  Loading the same inputs
+    again changes nothing."""
+    ensure_tables(spark, ns, SCHEDULED_TABLES)
     stage_events(spark, f"{ns}.staging_events", log)
     stage_songs(spark, f"{ns}.staging_songs", songs)
-    fact = materialize(star.build_songplays_keyed(log, songs))
-    fact_append(spark, f"{ns}.songplays", fact)
-    dimension_load(spark, f"{ns}.users", star.build_dim_users(log), "insert")
-    dimension_load(spark, f"{ns}.songs", star.build_dim_songs(songs), "insert")
-    dimension_load(spark, f"{ns}.artists", star.build_dim_artists(songs), "insert")
-    dimension_load(spark, f"{ns}.time", star.build_time_from_fact(spark.table(f"{ns}.songplays")), "insert")
+    insert_missing(spark, f"{ns}.songplays", star.build_songplays_keyed(log, songs), ["songplay_id"])
+    dimension_load(spark, f"{ns}.users", star.build_dim_users(log))
+    dimension_load(spark, f"{ns}.songs", star.build_dim_songs(songs))
+    dimension_load(spark, f"{ns}.artists", star.build_dim_artists(songs))
+    dimension_load(spark, f"{ns}.time", star.build_time_from_fact(spark.table(f"{ns}.songplays")))
+
+
+def run_checked_star_load(spark: SparkSession, root: str, ns: str, report_path: str,
+                          raise_on_failure: bool = True) -> DataFrame:
+    """Load the scheduled tables, then run the four load checks.  The report is
+    written first; then the run fails (``QualityGateFailed``) if any check failed."""
+    load_scheduled_tables(spark, ns, read_play_log(spark, root), read_song_files(spark, root))
 
     def not_empty(t):
         return spark.table(f"{ns}.{t}").limit(1).agg(
@@ -384,8 +425,7 @@ def run_checked_star_load(spark: SparkSession, root: str, ns: str, report_path:
              F.max("n").cast("long").alias("observed"), F.lit(1).cast("long").alias("expected"))
     report = stack([not_empty("staging_songs"), not_empty("staging_events"), not_empty("songplays"), unique]) \
         .withColumn("passed", F.coalesce(F.col("observed") == F.col("expected"), F.lit(False)))
-    write_parquet(report, report_path, mode="overwrite")
-    stored = spark.read.parquet(report_path)
+    stored = store_report(report, report_path)
     return enforce(stored) if raise_on_failure else stored
 
 
@@ -397,42 +437,62 @@ def checked_star_load(spark: SparkSession, root: str) -> DataFrame:
     return run_checked_star_load(spark, root, ns, path, raise_on_failure=False)
 
 
+# Checks of the scheduled tables: query text, table, expected value.
+SCHEDULED_CHECKS = [
+    *[(f"SELECT count(*) FROM (SELECT 1 FROM {t} LIMIT 1)", t, 1) for t in ("staging_songs", "staging_events", "songplays")],
+    ("SELECT max(n) FROM (SELECT count(songplay_id) AS n FROM songplays GROUP BY songplay_id)", "songplays", 1),
+    ("SELECT max(n) FROM (SELECT count(user_id) AS n FROM users GROUP BY user_id)", "users", 1),
+    ("SELECT count(*) FROM songs WHERE duration IS NULL OR NOT duration > 0", "songs", 0),
+    ("SELECT count(*) FROM songplays WHERE user_id = -9999", "songplays", 0),
+    ("SELECT max(rating) FROM songplays", "songplays", 0),
+]
+
+
+def caller_quality_checks(spark: SparkSession, root: str, checks: list[tuple[str, str, int]] | None = None,
+                          namespace: str | None = None) -> DataFrame:
+    """Load the scheduled tables and run any list of checks on them, each a
+    query text with its table and expected value; the report is stored."""
+    ns = namespace or new_namespace(spark, "scheduled")
+    create_namespace(spark, ns, f"{shared_root(spark)}/{ns}.db")
+    load_scheduled_tables(spark, ns, read_play_log(spark, root), read_song_files(spark, root))
+    report = run_query_checks(spark, ns, *zip(*(checks or SCHEDULED_CHECKS)))
+    return store_report(report, f"{new_work_dir(spark, 'caller_checks')}/report")
+
+
 # ---------------------------------------------------------------- lake
 
 LAKE_PARTITIONS = {"songs": ["year", "artist_id"], "time": ["year", "month"], "songplays": ["year", "month"]}
 # Columns that split a large partition folder across write tasks.
-LAKE_SPREAD = {"songs": ["song_id"], "time": ["timestamp"], "songplays": ["start_time", "songplay_id"]}
+LAKE_SPREAD = {"songs": ["song_id"], "time": ["timestamp"], "songplays": ["session_id", "song_id"]}
 
 
 def build_lake(spark: SparkSession, log: DataFrame, song_files: DataFrame, out_root: str) -> DataFrame:
     """Rebuild the five lake tables under ``out_root`` (overwriting them) and
     report each table's rows read back from storage."""
-    records = parse_song_bodies(song_files).cache()
-    try:
-        tables = {
-            "songs": star.build_dim_songs(records).select("song_id", "title", "duration", "year", "artist_id"),
-            "artists": star.build_dim_artists(records),
-            "users": star.build_dim_users(log),
-            "time": star.build_time_from_plays(log),
-            "songplays": star.build_songplays_by_title_artist(log, records),
-        }
-        for name, df in tables.items():
-            path = f"{out_root}/{name}"
-            if name in LAKE_PARTITIONS:
-                write_partitioned(df, path, LAKE_PARTITIONS[name], spread_by=LAKE_SPREAD[name])
-            else:
-                write_parquet(df, path, mode="overwrite")
-    finally:
-        records.unpersist()
+    # Stored first: partitioned writes read their input several times.
+    records = materialize(parse_song_bodies(song_files))
+    tables = {
+        "songs": star.build_dim_songs(records).select("song_id", "title", "duration", "year", "artist_id"),
+        "artists": star.build_dim_artists(records),
+        "users": star.build_dim_users(log),
+        "time": star.build_time_from_plays(log),
+        "songplays": materialize(star.build_songplays_by_title_artist(log, records)),
+    }
+    for name, df in tables.items():
+        path = f"{out_root}/{name}"
+        if name in LAKE_PARTITIONS:
+            write_partitioned(df, path, LAKE_PARTITIONS[name], spread_by=LAKE_SPREAD[name])
+        else:
+            write_parquet(df, path, mode="overwrite")
     return stack([spark.read.parquet(f"{out_root}/{n}").agg(F.lit(n).alias("table_name"),
                                                              F.count(F.lit(1)).alias("row_count"))
                   for n in ["songs", "artists", "users", "time", "songplays"]])
 
 
-def lake_star_build(spark: SparkSession, root: str) -> DataFrame:
+def lake_star_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the five star-schema lake tables and report their row counts."""
     return build_lake(spark, read_play_log(spark, root), read_song_files(spark, root),
-                      new_work_dir(spark, "lake"))
+                      target or new_work_dir(spark, "lake"))
 
 
 def write_songs_partitioned(spark: SparkSession, songs: DataFrame, path: str) -> DataFrame:
@@ -446,9 +506,9 @@ def write_songs_partitioned(spark: SparkSession, songs: DataFrame, path: str) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def partitioned_songs_write(spark: SparkSession, root: str) -> DataFrame:
+def partitioned_songs_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Songs dimension written partitioned by (year, artist) and read back."""
-    path = f"{new_work_dir(spark, 'lake_songs')}/songs"
+    path = f"{target or new_work_dir(spark, 'lake_songs')}/songs"
     return write_songs_partitioned(spark, star.dim_songs(spark, root), path)
 
 
@@ -463,48 +523,146 @@ def song_json_infer_scan(spark: SparkSession, root: str) -> DataFrame:
 def upsert_files(spark: SparkSession, table_root: str, extract: DataFrame) -> DataFrame:
     """Merge extract rows of files not merged yet into the session-item table.
 
-    The table is stored in versions (``version=N`` folders) next to a log of
-    merged files; each call reads the latest version and writes the next, so
-    it never overwrites what it reads.  Files already in the log are skipped.
+    Each call writes a new version of the table into a folder of its own, and
+    then records the merged files with the version's number and folder.  The
+    record is written last and names the current version, so a version whose
+    write broke off is never read.  Files already recorded are skipped.
     Merging several pending files at once gives the same table as merging
     them one by one in file order, because a later file always wins a key.
     """
-    tpath, lpath = f"{table_root}/versions", f"{table_root}/merged_files"
-    current, merged, version = None, None, 0
-    if path_exists(spark, tpath):
-        versions = spark.read.parquet(tpath)
-        version = versions.agg(F.max("version")).first()[0] or 0
-        current = versions.filter(F.col("version") == version).drop("version")
-    if path_exists(spark, lpath):
-        merged = spark.read.parquet(lpath)
+    log_path = f"{table_root}/merged_files"
+    merged = spark.read.parquet(log_path) if path_exists(spark, log_path) else None
+    last = merged.agg(F.max(F.struct("version", "folder"))).first()[0] if merged is not None else None
     pending = extract if merged is None else extract.join(merged.select("source_file"), "source_file", "left_anti")
-    files = pending.select("source_file").distinct()
-    if files.limit(1).count() == 0:
-        return current
     rows = pending.select(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("session_item_number"),
                           "artist", "song", "length", "source_file", "ts")
-    if current is not None:
+    if last is not None:
+        current = spark.read.parquet(f"{table_root}/{last.folder}")
+        if pending.isEmpty():
+            return current
         rows = rows.unionByName(current.select(
             "session_id", "session_item_number", F.col("artist_name").alias("artist"),
             F.col("song_title").alias("song"), F.col("song_length").alias("length"), "source_file", "ts"))
-    last = F.max(F.struct("source_file", "ts", "artist", "song", "length")).alias("w")
-    merged_rows = rows.groupBy("session_id", "session_item_number").agg(last).select(
+    newest = F.max(F.struct("source_file", "ts", "artist", "song", "length")).alias("w")
+    table = rows.groupBy("session_id", "session_item_number").agg(newest).select(
         "session_id", "session_item_number", F.col("w.artist").alias("artist_name"),
         F.col("w.song").alias("song_title"), F.col("w.length").alias("song_length"),
         F.col("w.source_file").alias("source_file"), F.col("w.ts").alias("ts"))
-    nxt = version + 1
-    merged_rows.withColumn("version", F.lit(nxt)) \
-        .repartitionByRange("session_id", "session_item_number") \
-        .sortWithinPartitions("session_id", "session_item_number") \
-        .write.mode("append").partitionBy("version").parquet(tpath)
-    files.withColumn("version", F.lit(nxt)).write.mode("append").parquet(lpath)
-    return spark.read.parquet(tpath).filter(F.col("version") == nxt).drop("version")
+    version = last.version + 1 if last is not None else 1
+    folder = f"version-{version}-{uuid.uuid4().hex[:8]}"
+    key = ["session_id", "session_item_number"]
+    write_keyed_table(table, f"{table_root}/{folder}", key, key, mode="errorifexists")
+    pending.select("source_file").distinct().withColumns({"version": F.lit(version), "folder": F.lit(folder)}) \
+        .write.mode("append").parquet(log_path)
+    return spark.read.parquet(f"{table_root}/{folder}")
 
 
-def keyed_upsert_daily(spark: SparkSession, root: str) -> DataFrame:
+def keyed_upsert_daily(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Maintain the (session, item) table by upserting each daily file's
     extract rows in file order; merged files are skipped on rerun."""
-    table_root = new_work_dir(spark, "session_item")
+    table_root = target or new_work_dir(spark, "session_item")
     extract = build_event_extract(read_play_log(spark, root), keep_arrival=True)
     out = upsert_files(spark, table_root, extract)
     return out.select("session_id", "session_item_number", "artist_name", "song_title", "song_length")
+
+
+# ---------------------------------------------------------------- late catalogue files
+
+def backfill_fact(spark: SparkSession, table_root: str, log: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Match all plays to the song files not processed yet, add the pairs found
+    to the hash-keyed fact under ``table_root``, and return them.
+
+    Rows stored before never change.  Each call stores its rows in a folder of
+    its own and then records the song files with that folder, so a call that
+    broke off leaves nothing that counts, and the same files add nothing twice.
+    """
+    done_path = f"{table_root}/processed_files"
+    new = song_files
+    if path_exists(spark, done_path):
+        new = song_files.join(spark.read.parquet(done_path).select("path"), "path", "left_anti")
+    folder = f"added-{uuid.uuid4().hex[:12]}"
+    star.build_songplays_keyed(log, new).write.parquet(f"{table_root}/{folder}")
+    new.select("path", F.lit(folder).alias("folder")).write.mode("append").parquet(done_path)
+    return spark.read.parquet(f"{table_root}/{folder}")
+
+
+def read_backfilled_fact(spark: SparkSession, table_root: str) -> DataFrame:
+    """The stored fact: the rows of every finished call of :func:`backfill_fact`."""
+    folders = spark.read.parquet(f"{table_root}/processed_files").select("folder").distinct().collect()  # one per call
+    return spark.read.parquet(*[f"{table_root}/{r.folder}" for r in folders])
+
+
+# ---------------------------------------------------------------- loads defined by SQL text
+
+@dataclass(frozen=True)
+class TableLoad:
+    """One target table of a SQL-defined load: the SELECT text that gives its
+    rows, and whether they are added (``insert``) or replace the table (``overwrite``)."""
+
+    table: str
+    select: str
+    mode: str
+
+
+def run_sql_loads(spark: SparkSession, namespace: str, loads: list[TableLoad]) -> DataFrame:
+    """Run the loads in order; rows written and rows stored per table.
+
+    The texts see the namespace's tables by their bare names, as earlier loads
+    of the run left them.  An unknown mode is refused before any table changes.
+    """
+    for load in loads:
+        if load.mode not in LOAD_MODES:
+            raise ValueError(f"unknown load mode {load.mode!r} for {load.table}; expected one of {LOAD_MODES}")
+    before = spark.catalog.currentDatabase()
+    report = []
+    try:
+        spark.catalog.setCurrentDatabase(namespace)
+        for load in loads:
+            rows = materialize(spark.sql(load.select))
+            dimension_load(spark, f"{namespace}.{load.table}", rows, load.mode)
+            report.append((load.table, rows.count(), spark.table(f"{namespace}.{load.table}").count()))
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    return spark.createDataFrame(report, "table_name string, rows_written bigint, stored_rows bigint")
+
+
+# Start second of an event as a UTC time without zone.
+_UTC = "TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, CAST({} AS DECIMAL(18, 6)))"
+
+# The star schema over the staging tables.
+STAR_LOADS = [
+    TableLoad("songplays", f"""
+        SELECT md5(concat(s.song_id, date_format({_UTC.format('e.ts DIV 1000')}, 'yyyy-MM-dd HH:mm:ss'),
+                          coalesce(CAST(e.userid AS STRING), '-NOUSER-'))),
+               timestamp_seconds(e.ts DIV 1000), coalesce(e.userid, -9999), e.level, s.song_id, s.artist_id,
+               e.sessionid, e.location, e.useragent
+        FROM staging_events e
+        JOIN staging_songs s ON e.song = s.title AND e.artist = s.artist_name
+          AND try_cast(e.length AS BIGINT) = try_cast(s.duration AS BIGINT)
+        WHERE e.page = 'NextSong' AND e.ts IS NOT NULL AND s.song_id IS NOT NULL""", "insert"),
+    TableLoad("users", """
+        SELECT DISTINCT userid, firstname, lastname, gender, level FROM staging_events e
+        WHERE page = 'NextSong' AND userid IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = e.userid)""", "insert"),
+    TableLoad("songs", """
+        SELECT DISTINCT song_id, title, artist_id, year, duration FROM staging_songs
+        WHERE song_id IS NOT NULL""", "overwrite"),
+    TableLoad("artists", """
+        SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+        FROM staging_songs WHERE artist_id IS NOT NULL""", "overwrite"),
+    TableLoad("time", f"""
+        WITH t AS (SELECT start_time, {_UTC.format('unix_seconds(start_time)')} AS utc FROM songplays)
+        SELECT start_time, hour(utc), day(utc), weekofyear(utc), month(utc), year(utc), dayofweek(utc) - 1
+        FROM t""", "overwrite"),
+]
+
+
+def scheduled_sql_run(spark: SparkSession, namespace: str, log: DataFrame, song_files: DataFrame,
+                      loads: list[TableLoad] = STAR_LOADS) -> DataFrame:
+    """One scheduled run into lasting tables: stage this run's log rows and the
+    whole catalogue, then run the loads; missing tables are created first."""
+    create_namespace(spark, namespace, f"{shared_root(spark)}/{namespace}.db")
+    ensure_tables(spark, namespace, SCHEDULED_TABLES)
+    stage_events(spark, f"{namespace}.staging_events", log)
+    stage_songs(spark, f"{namespace}.staging_songs", song_files)
+    return run_sql_loads(spark, namespace, loads)

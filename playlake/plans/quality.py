@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators.quality import (enforce, missing_references, null_counts, observed_max_key_count,
-                                        observed_not_empty, passed, stack)
+                                        observed_not_empty, passed, stack, store_report)
 from playlake.plans import star
 from playlake.session import new_work_dir, shared_root
-from playlake.sinks.files import write_parquet
 from playlake.sources.tables import read_play_log, read_song_files
 
 UNIQUE_KEYS = [("songplays", "songplay_id"), ("users", "user_id"), ("songs", "song_id"),
@@ -138,10 +137,9 @@ def build_quality_report(t: StarTables) -> DataFrame:
 
 def run_quality_gate(spark: SparkSession, root: str, report_path: str,
                      raise_on_failure: bool = True) -> DataFrame:
-    """Run every check, write the report to ``report_path``, then fail the run
+    """Run every check, write the report and the run's status to ``report_path``, then fail the run
     (``QualityGateFailed``) when any check failed.  Returns the stored report."""
-    write_parquet(build_quality_report(load_star(spark, root)), report_path, mode="overwrite")
-    report = spark.read.parquet(report_path)
+    report = store_report(build_quality_report(load_star(spark, root)), report_path)
     return enforce(report) if raise_on_failure else report
 
 

@@ -1,7 +1,10 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.plans import check_sql, loads, star
+from playlake.operators.quality import run_query_checks
+from playlake.plans import check_sql, loads, lookups, star
 from playlake.plans.lookups import build_event_extract
 from playlake.session import new_work_dir
 from playlake.sinks.tables import dimension_load, ensure_tables
@@ -76,3 +79,94 @@ def test_checked_load_fails_after_report(spark):
     with pytest.raises(QualityGateFailed):
         loads.run_checked_star_load(spark, root, ns, path)
     assert spark.read.parquet(path).count() == 4
+
+
+def staged(spark, path, fmt, kind, **options):
+    schema = {"events": loads.STAGING_EVENTS, "songs": loads.STAGING_SONGS}[kind]
+    ns = loads.new_namespace(spark, "t")
+    ensure_tables(spark, ns, {"t": schema})
+    for _ in range(2):
+        loads.stage_reload(spark, f"{ns}.t", str(path), fmt, kind, **options)
+    return [tuple(r) for r in spark.table(f"{ns}.t").collect()]
+
+
+def test_staging_formats(spark, tmp_path):
+    # Made-up rows with separators, quotes, line breaks and empty fields.
+    event = {"artist": 'A; "b"', "auth": "Logged In", "firstName": " X ", "itemInSession": 3, "length": 201.25, "level": "free",
+             "location": "Town, XY", "page": "NextSong", "registration": 1540000000796.0, "sessionId": 9, "song": "one\ntwo",
+             "status": 200, "ts": 1772000000123, "userId": "7"}
+    want = ('A; "b"', "Logged In", " X ", None, 3, None, 201.25, "free", "Town, XY", None, "NextSong", 1540000000796, 9,
+            "one\ntwo", 200, 1772000000123, None, 7)
+    (tmp_path / "e.json").write_text(json.dumps(event) + "\n")
+    assert staged(spark, tmp_path / "e.json", "json", "events") == [want]
+    assert staged(spark, tmp_path / "e.json", "json_paths", "events") == [want]
+    fields = ["" if v is None else str(v) if not isinstance(v, str) else '"' + v.replace('"', '""') + '"' for v in want]
+    (tmp_path / "e.csv").write_text("any;header\n" + ";".join(fields) + "\n")
+    assert staged(spark, tmp_path / "e.csv", "delimited", "events", sep=";") == [want]
+    song = {"num_songs": 1, "artist_id": "AR", "artist_name": "N", "artist_latitude": None, "artist_longitude": 1.5,
+            "artist_location": "", "song_id": "SO", "title": "T, t", "duration": 10.5, "year": 0}
+    want = (1, "AR", "N", None, 1.5, None, "SO", "T, t", 10.5, 0)
+    (tmp_path / "s.json").write_text(json.dumps(song, indent=1))
+    assert staged(spark, tmp_path / "s.json", "json", "songs") == [want]
+    (tmp_path / "s.csv").write_text('1,AR,N,,1.5,"",SO,"T, t",10.5,0\n')
+    assert staged(spark, tmp_path / "s.csv", "delimited", "songs", header_lines=0) == [want]
+
+
+def test_reruns_into_one_target_change_nothing(spark, tmp_path):
+    root, target = sf_dir("sf0.001"), str(tmp_path)
+    rows = lambda df: sorted(map(str, df.collect()))
+    for job in (loads.lake_star_build, loads.partitioned_songs_write, loads.keyed_upsert_daily, lookups.listening_lookup_build):
+        assert rows(job(spark, root, f"{target}/{job.__name__}")) == rows(job(spark, root, f"{target}/{job.__name__}"))
+    ns = loads.new_namespace(spark, "t")
+    stored = lambda: {t: spark.table(f"{ns}.{t}").count() for t in loads.SCHEDULED_TABLES}
+    loads.run_checked_star_load(spark, root, ns, f"{target}/report", raise_on_failure=False)
+    first = stored()
+    loads.run_checked_star_load(spark, root, ns, f"{target}/report", raise_on_failure=False)
+    assert stored() == first and first["songplays"] > 0
+    assert spark.read.parquet(f"{target}/report_status").first().status in ("passed", "failed")
+
+
+def test_daily_loads_of_the_same_files_add_nothing(spark):
+    root, ns = sf_dir("sf0.001"), loads.new_namespace(spark, "t")
+    log, songs = spark.read.parquet(f"{root}/play_log.parquet"), spark.read.parquet(f"{root}/song_files.parquet")
+    ensure_tables(spark, ns, loads.WAREHOUSE_TABLES)
+    assert any(loads.warehouse_load_once(spark, ns, log, songs).values())
+    assert not any(loads.warehouse_load_once(spark, ns, log, songs).values())
+
+
+def test_broken_upsert_version_is_ignored(spark, tmp_path):
+    log = spark.read.parquet(f"{sf_dir('sf0.001')}/play_log.parquet")
+    ex = build_event_extract(log, keep_arrival=True)
+    assert loads.upsert_files(spark, str(tmp_path / "empty"), ex.limit(0)).count() == 0
+    want = loads.upsert_files(spark, str(tmp_path / "t"), ex).count()
+    (tmp_path / "t" / "version-9-broken").mkdir()
+    assert loads.upsert_files(spark, str(tmp_path / "t"), ex).count() == want
+
+
+def test_backfill_adds_late_matches_once(spark, tmp_path):
+    root = sf_dir("sf0.001")
+    log, songs = spark.read.parquet(f"{root}/play_log.parquet"), spark.read.parquet(f"{root}/song_files.parquet")
+    loads.backfill_fact(spark, str(tmp_path), log, songs.filter("path < 'song_data/N'"))
+    loads.backfill_fact(spark, str(tmp_path), log, songs)
+    assert loads.backfill_fact(spark, str(tmp_path), log, songs).count() == 0
+    whole = star.songplays_keyed(spark, root)
+    assert loads.read_backfilled_fact(spark, str(tmp_path)).exceptAll(whole).count() == 0
+    assert loads.read_backfilled_fact(spark, str(tmp_path)).count() == whole.count()
+
+
+def test_caller_checks(spark):
+    got = [tuple(r) for r in loads.caller_quality_checks(spark, sf_dir("sf0.001")).orderBy("check_no").collect()]
+    assert [r[0] for r in got] == list(range(1, 9)) and [r[4] for r in got[:3]] == ["passed"] * 3
+    assert got[7][2:] == (None, 0, "error")
+    with pytest.raises(ValueError):
+        run_query_checks(spark, "default", ["SELECT 1"], [], [1])
+
+
+def test_unknown_load_mode_changes_no_table(spark):
+    ns = loads.new_namespace(spark, "t")
+    ensure_tables(spark, ns, {"users": loads.USERS})
+    good = loads.TableLoad("users", "SELECT 1, 'a', 'b', 'F', 'free'", "insert")
+    with pytest.raises(ValueError):
+        loads.run_sql_loads(spark, ns, [good, loads.TableLoad("users", "SELECT 1", "merge")])
+    assert spark.table(f"{ns}.users").count() == 0
+    assert loads.run_sql_loads(spark, ns, [good, good]).collect()[1].stored_rows == 2
