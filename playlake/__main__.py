@@ -4,6 +4,9 @@
     python -m playlake run dim_users --tables /data/tables --show 20
     python -m playlake run songplays_keyed --tables /data/tables --out /data/out/songplays \\
         --checkpoint-dir /shared/playlake
+    python -m playlake run lake_star_build --tables /data/tables --target /lake/star
+
+A job that reports quality checks exits with status 1 if one of them failed.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import inspect
 
 from pyspark.sql import DataFrame
 
+from playlake.operators.quality import failed_checks
 from playlake.plans import activity, immigration, loads, lookups, quality, star
 from playlake.session import build_session
 
@@ -49,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default=None)
     run.add_argument("--shuffle-partitions", type=int, default=None)
     run.add_argument("--checkpoint-dir", default=None, help="shared folder for written tables and checkpoints")
+    run.add_argument("--target", help="lasting folder or namespace for a job that stores tables")
     args = parser.parse_args(argv)
 
     table = jobs()
@@ -60,15 +65,22 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    options = {}
+    if args.target:
+        places = {"target", "namespace"} & set(inspect.signature(table[args.job]).parameters)
+        if not places:
+            parser.error(f"{args.job} stores no lasting table")
+        options = {places.pop(): args.target}
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions, extra_conf=extra)
-    result = table[args.job](spark, args.tables)
+    result = table[args.job](spark, args.tables, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:
         print(result.count())
-    return 0
+    is_report = "passed" in result.columns or {"check_no", "status"} <= set(result.columns)
+    return 1 if is_report and failed_checks(result) else 0
 
 
 if __name__ == "__main__":

@@ -16,3 +16,14 @@ def test_run_writes_output(spark, tmp_path, capsys):
     assert spark.read.parquet(out).count() > 0
     assert main(["list"]) == 0
     assert "songplays_keyed" in capsys.readouterr().out
+
+
+def test_failed_checks_set_the_exit_status(spark, capsys):
+    # Repeated rows in the log repeat fact ids, so the unique-key check fails.
+    assert main(["run", "quality_gate", "--tables", sf_dir("sf0.01")]) == 1
+    assert main(["run", "check_not_empty", "--tables", sf_dir("sf0.001")]) == 0
+
+
+def test_target_outlives_the_job(spark, tmp_path, capsys):
+    assert main(["run", "song_by_session_item", "--tables", sf_dir("sf0.001"), "--target", str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path / "song_by_session_item")).count() > 0
