@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.arrowtext import row_blocks, utf8_texts
-from playlake.session import new_work_dir, shared_root
+from playlake.llm.stored import stored
+from playlake.session import shared_root
 
 UNKNOWN = "und"
 CELLS = 1 << 16  # hashed trigrams
@@ -181,11 +182,8 @@ def identify(docs: DataFrame, model: TextModel, declared: str | None = None, add
     """
     scored = with_evidence(docs, model, declared, address, host, trust_declared, trust_suffix, evidence)
     shared_root(docs.sparkSession)
-    # Written as a table, whose size Spark knows: it then joins few hosts
-    # without moving the documents.
-    path = f"{new_work_dir(docs.sparkSession, 'host-priors')}/table"
-    host_priors(scored, len(model.languages), strength).select("__host", "__prior").write.parquet(path)
-    priors = docs.sparkSession.read.parquet(path)
+    # Stored, so that documents need not move to meet the priors of few hosts.
+    priors = stored(host_priors(scored, len(model.languages), strength).select("__host", "__prior"), "host-priors")
     languages = F.array(*[F.lit(x) for x in model.languages])
     best = F.array_max(F.zip_with("__posterior", languages, lambda p, x: F.struct(p.alias("p"), x.alias("x"))))
     has_letters = F.coalesce(F.col("__doc.text").rlike(r"\p{L}"), F.lit(False))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm import chat, decontaminate, html_text, language, licenses, mixing, nearest, sharding, simhash, warc
+from playlake.llm.stored import stored
 from playlake.session import new_work_dir
 from playlake.sources.tables import read_table
 
@@ -23,10 +24,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.write_archives(warc.find_revisits(pages), path)
     records = warc.read_payloads(warc.reassemble(warc.read_records(spark, path)))
     page = lambda c: F.regexp_extract(c, r"urn:page:(-?\d+)", 1).try_cast("long")
-    digest = F.when(F.col("payload").isNotNull(), warc.base32_sha1(F.col("payload"))).otherwise(F.col("payload_digest"))
     return records.select(
         page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
-        digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"), "target_uri", "complete")
+        "payload_digest", "record_type", page("refers_to").alias("refers_to"), "target_uri", "complete")
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +92,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     found = language.identify(docs, language.fit_text_model(docs), declared="lang", host="source")
     return found.select("doc_id", "language", "probability", (F.col("language") != language.UNKNOWN).alias("kept"))
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every page's main text, from the text, the language its
+    markup declares, and its address."""
+    pages = read_table(spark, root, "pages").select(
+        "page_id", "url", F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1).alias("lang"),
+        html_text.extract_text.asNondeterministic()("html").alias("text"))
+    texts = stored(pages.withColumn("lang", F.nullif("lang", F.lit(""))), "page-texts")
+    found = language.identify(texts, language.fit_text_model(texts), declared="lang", address="url")
+    return found.select("page_id", "url", F.col("lang").alias("declared"), "language", "probability")

@@ -9,13 +9,17 @@ transfer coding.
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.llm.stored import stored
+
 VERSION = b"WARC/1.1\r\n"
 END = b"\r\n\r\n"
 DIGEST = "sha1:"
@@ -198,12 +202,19 @@ def decode_http(block: bytes) -> tuple[int | None, bytes | None]:
 
 def read_payloads(records: DataFrame) -> DataFrame:
     """Reassembled records with ``payload_length`` and ``payload`` (null for a
-    revisit) in place of their block.  An incomplete record keeps a null payload."""
+    revisit) in place of their block.  An incomplete record has a null payload,
+    and a record whose payload does not have the stated digest is incomplete."""
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *head, blocks, complete = batch.columns
-            decoded = [decode_http(b.as_py()) if ok.as_py() else (None, None) for b, ok in zip(blocks, complete)]
-            yield pa.record_batch([*head, complete, pa.array([n for n, _ in decoded], pa.int64()),
+            *head, digests, blocks, complete = batch.columns
+            decoded, whole = [], []
+            for digest, block, ok in zip(digests.to_pylist(), blocks, complete.to_pylist()):
+                length, payload = decode_http(block.as_py()) if ok else (None, None)
+                if payload is not None and digest and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+                    ok, length, payload = False, None, None
+                decoded.append((length, payload))
+                whole.append(ok)
+            yield pa.record_batch([*head, digests, pa.array(whole), pa.array([n for n, _ in decoded], pa.int64()),
                                    pa.array([p for _, p in decoded], pa.binary())],
                                   names=[*batch.schema.names[:-2], "complete", "payload_length", "payload"])
 
@@ -220,9 +231,9 @@ def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     digest = base32_sha1(F.coalesce("payload", F.lit(b"")))
     long_enough = F.coalesce(F.octet_length("payload"), F.lit(0)) >= least_bytes
     known = pages.withColumn("payload_digest", digest)
-    # Only payloads that repeat are joined; their table has one row per payload.
-    copied = known.filter(long_enough).groupBy("payload_digest").agg(
-        F.min("page_id").alias("__first"), F.count(F.lit(1)).alias("__n")).filter("__n > 1").drop("__n")
+    # One row per payload that repeats; pages need not move to meet few of them.
+    copied = stored(known.filter(long_enough).groupBy("payload_digest").agg(
+        F.min("page_id").alias("__first"), F.count(F.lit(1)).alias("__n")).filter("__n > 1").drop("__n"), "copied-payloads")
     return known.join(copied, "payload_digest", "left") \
         .withColumn("refers_to", F.when(long_enough & (F.col("page_id") != F.col("__first")),
                                         F.concat(F.lit("urn:page:"), "__first"))) \

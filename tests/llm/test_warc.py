@@ -69,3 +69,12 @@ def test_chunked_framing_and_damage():
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, payload binary")
     assert warc.find_revisits(pages).count() == 0
+
+
+def test_wrong_digest(spark):
+    block = b"HTTP/1.1 200 OK\r\n\r\nabc"
+    rows = [("a", digest(b"abc"), block, True), ("b", digest(b"abd"), block, True)]
+    records = spark.createDataFrame(rows, "record_id string, payload_digest string, block binary, complete boolean") \
+        .select("*", *[F.lit(None).cast("string").alias(c) for c in ("record_type", "target_uri", "refers_to")])
+    got = {r.record_id: (r.complete, r.payload_length) for r in warc.read_payloads(records).collect()}
+    assert got == {"a": (True, 3), "b": (False, None)}
