@@ -10,6 +10,7 @@ which shuffles on (group, value) and so also spreads a hot group.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,32 +111,21 @@ def log_daily_slice(spark: SparkSession, root: str, run_date: date = date(2026,
 def build_duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and (for the log) distinct events per input table.
 
-    Each count is one grouped aggregate; the partial results are stacked and
-    folded per table, so no table is joined to another.
+    A table is shuffled once, by the columns that tell its contents apart from
+    its files; equal rows and equal contents are then both counted in place.
     """
-    metrics = ["rows", "distinct_rows", "distinct_events", "distinct_bodies"]
-
-    def one(name: str, **values) -> list:
-        return [F.lit(name).alias("table_name")] + [
-            (values[m] if m in values else F.lit(None)).cast("long").alias(m) for m in metrics]
-
     parts = []
     for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(per_row.agg(*one(name, rows=F.sum("_n"), distinct_rows=F.count(F.lit(1)))))
-        if name == "play_log":
-            ev = df.select(*[c for c in df.columns if c != "source_file"]).distinct()
-            parts.append(ev.agg(*one(name, distinct_events=F.count(F.lit(1)))))
-        if name == "song_files":
-            parts.append(df.select("body").distinct().agg(*one(name, distinct_bodies=F.count(F.lit(1)))))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    folded = stacked.groupBy("table_name").agg(*[F.max(m).alias(m) for m in metrics])
-    return folded.select("table_name", F.coalesce("rows", F.lit(0)).alias("rows"),
-                         F.coalesce("distinct_rows", F.lit(0)).alias("distinct_rows"),
-                         F.coalesce("distinct_events", "distinct_rows", F.lit(0)).alias("distinct_events"),
-                         "distinct_bodies")
+        content = [c for c in df.columns if (name, c) not in {("play_log", "source_file"), ("song_files", "path")}]
+        rows = df.repartition(*content).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        contents = rows.groupBy(*content).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct"))
+        distinct = F.count(F.lit(1))
+        parts.append(contents.agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct_rows"),
+            (F.coalesce(F.sum("distinct"), F.lit(0)) if name == "song_files" else distinct).alias("distinct_events"),
+            (distinct if name == "song_files" else F.lit(None).cast("long")).alias("distinct_bodies")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.functions.keys import has_user, user_id_int
-from playlake.functions.timefuncs import epoch_ms_to_timestamp_ms
+from playlake.functions.timefuncs import epoch_ms_to_timestamp_ms, utc_date
 from playlake.plans.activity import file_date
 from playlake.plans import star
 from playlake.session import path_exists, shared_root
@@ -106,31 +106,33 @@ def _earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink: str, delay: timedelta) -> None:
     """Keep each event of the batch once, with its smallest source file, unless
     an earlier batch already stored it; write the batch's new events."""
-    firsts = batch.groupBy(*EVENT_COLUMNS).agg(F.min("source_file").alias("source_file")).cache()
-    try:
-        bounds = firsts.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-                            F.min(file_date(F.col("source_file"))).alias("first_day")).first()
-        new = firsts
-        stored = _earlier_batches(spark, sink, batch_id)
-        if stored is not None and bounds["hi"] is not None:
-            # A copy repeats every column but the file, ts included, so only
-            # stored events inside the batch's time range can match.  Copies
-            # come at most ``delay`` after the event, so stored events older
-            # than the batch's first file day minus the delay are never read
-            # again: that is how long de-duplication state is kept.
-            lo = bounds["lo"]
-            if bounds["first_day"] is not None:
-                day_ms = int(bounds["first_day"].toordinal() - 719163) * 86_400_000
-                lo = max(lo, day_ms - int(delay.total_seconds() * 1000))
-            seen = stored.filter((F.col("ts") >= lo) & (F.col("ts") <= bounds["hi"])).select(*EVENT_COLUMNS)
-            cond = None
-            for c in EVENT_COLUMNS:
-                e = firsts[c].eqNullSafe(seen[c])
-                cond = e if cond is None else cond & e
-            new = firsts.join(seen, cond, "left_anti")
-        new.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
-    finally:
-        firsts.unpersist()
+    shared_root(spark)
+    firsts = batch.groupBy(*EVENT_COLUMNS).agg(F.min("source_file").alias("source_file")).checkpoint()
+    bounds = firsts.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
+                        F.min(file_date(F.col("source_file"))).alias("first_day")).first()
+    new = firsts
+    stored = _earlier_batches(spark, sink, batch_id)
+    if stored is not None and bounds["hi"] is not None:
+        # A copy repeats every column but the file, ts included, so only
+        # stored events inside the batch's time range can match.  Copies
+        # come at most ``delay`` after the event, so stored events older
+        # than the batch's first file day minus the delay are never read
+        # again: that is how long de-duplication state is kept.
+        lo = bounds["lo"]
+        if bounds["first_day"] is not None:
+            day_ms = int(bounds["first_day"].toordinal() - 719163) * 86_400_000
+            lo = max(lo, day_ms - int(delay.total_seconds() * 1000))
+        day = F.col("event_day")
+        seen = stored.filter(day.between(utc_date(F.lit(lo)), utc_date(F.lit(bounds["hi"])))
+                             & F.col("ts").between(lo, bounds["hi"])).select(*EVENT_COLUMNS)
+        cond = None
+        for c in EVENT_COLUMNS:
+            e = firsts[c].eqNullSafe(seen[c])
+            cond = e if cond is None else cond & e
+        new = firsts.join(seen, cond, "left_anti")
+    # Stored by day, so that later batches list and read only the days they may repeat.
+    new.select(*LOG_SCHEMA.fieldNames(), utc_date("ts").alias("event_day")) \
+        .write.mode("overwrite").partitionBy("event_day").parquet(_batch_dir(sink, batch_id))
 
 
 def run_event_dedup(spark: SparkSession, log_stream: DataFrame, sink: str, checkpoint: str,
@@ -143,7 +145,7 @@ def run_event_dedup(spark: SparkSession, log_stream: DataFrame, sink: str, check
 
 
 def read_dedup_output(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).drop("batch_id")
+    return spark.read.parquet(sink).drop("batch_id", "event_day")
 
 
 # ---------------------------------------------------------------- latest user level

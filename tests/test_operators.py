@@ -89,3 +89,13 @@ def test_delimited_readers(spark, tmp_path):
     bad.write_text("city;n\nX;notanumber\n")
     with pytest.raises(Exception):
         csv_positional_load(spark, str(bad), schema, sep=";").collect()
+
+
+def test_casts_flags_and_lossy_timestamps(spark):
+    df = spark.createDataFrame([("12", "x", "1.5"), (" ", "7", None)], "a string, b string, c string")
+    assert [tuple(r) for r in keys.cast_columns(df, {"a": "int", "b": "int", "c": "double"}).collect()] == [(12, None, 1.5), (None, 7, None)]
+    flags = df.select(keys.case_flag(F.col("b") == "x"), keys.fill_default("c", "none")).collect()
+    assert [tuple(r) for r in flags] == [(1, "1.5"), (0, "none")]
+    t = spark.sql("SELECT TIMESTAMP'2026-03-02 10:11:12.5' AS t").select(
+        timefuncs.format_parse_timestamp("t", "yyyy-MM-dd HH").cast("string")).first()[0]
+    assert t == "2026-03-02 10:00:00"
