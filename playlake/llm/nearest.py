@@ -90,10 +90,12 @@ def matrix(column: pd.Series) -> np.ndarray:
 
 def usable(vectors: DataFrame, id_: str, vector: str) -> DataFrame:
     """``id`` and ``v`` (doubles) of all rows whose vector is neither null nor
-    zero and has only finite components."""
+    zero, has only finite components, and as many of them as most vectors."""
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.select(F.col(id_).alias("id"), F.col(vector).cast("array<double>").alias("v")) \
+    rows = vectors.select(F.col(id_).alias("id"), F.col(vector).cast("array<double>").alias("v")) \
         .filter(F.coalesce(finite & F.exists("v", lambda x: x != 0), F.lit(False)))
+    usual = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    return rows.filter(F.size("v") == usual.length) if usual else rows
 
 
 def nearest_rows(ids: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> list[tuple[int, float]]:

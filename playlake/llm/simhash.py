@@ -167,14 +167,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3, most: int
     """
     shared_root(docs.sparkSession)
     prints = fingerprints(docs, words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("documents"))
     links = close_links(buckets(distinct.select("fingerprint"), radius, most), radius)
     roots = connected_components(links)  # only fingerprints that have a link
     linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("root", F.coalesce("root", "fingerprint"))
-    ids = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(ids, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("documents").alias("size"))
+    # A document alone in its group needs no other's id.
+    named = linked.join(groups.filter("size > 1"), "root").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint", "left").select(
+        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:

@@ -109,7 +109,7 @@ def test_neighbours_against_all_rows(spark):
     vectors = centres[rnd.integers(20, size=3000)] + rnd.normal(size=(3000, 16))
     vectors[::3] = vectors[0]  # a third of all rows are one vector
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(3001, None), (3002, [0.0] * 16), (3003, [float("nan")] * 16), (3004, [None] * 16), (3005, [float("inf")] * 16)]
+    odd = [(3001, None), (3002, [0.0] * 16), (3003, [float("nan")] * 16), (3004, [None] * 16), (3005, [float("inf")] * 16), (3006, [1.0])]
     frame = nearest.usable(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), "vec_id", "embedding")
     assert frame.count() == 3000
     got = nearest.search(frame, frame.filter(F.col("id") % 50 == 0), k=10, sample_rows=1000, block_rows=200).collect()
