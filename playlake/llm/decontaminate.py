@@ -208,7 +208,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, schema: str | object, give: Cal
     return docs.mapInArrow(scan, schema)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8 << 20,
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20,
                   part_bytes: int = 16 << 20) -> DataFrame:
     """What each document (doc_id, text) shares with the benchmark (item_id, text).
 
@@ -233,7 +233,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
                  report, window, block_bytes, part_bytes)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8 << 20,
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20,
                         part_bytes: int = 16 << 20) -> DataFrame:
     """``docs`` without the documents in which a benchmark passage occurs."""
     def clean(rows: pa.RecordBatch, found: Matches) -> pa.RecordBatch:
