@@ -8,7 +8,6 @@ so that any executor, and a restarted job, can read what was written.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,12 +77,18 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
     path = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    files, jpath = _file_system(spark, path)
+    files.mkdirs(jpath)
     return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system holds it."""
+    files, jpath = _file_system(spark, path)
+    return files.exists(jpath)
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path`` (the default one for a path without scheme), and the path for it."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
