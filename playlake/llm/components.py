@@ -25,6 +25,17 @@ def local_stars(count: int, left: np.ndarray, right: np.ndarray) -> tuple[np.nda
         root = new
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, members: str, busiest: int = 1000) -> DataFrame:
+    """``rows`` joined with ``groups``, which has one row per ``key``.
+
+    The ``busiest`` groups with the most ``members`` are sent to all tasks, so
+    the rows of a large group never meet in one.  The others are shuffled; none
+    of them has more than 1/``busiest`` of all rows.
+    """
+    busy = F.broadcast(groups.orderBy(F.desc(members), key).limit(busiest))
+    return rows.join(busy, key).unionByName(rows.join(busy, key, "left_anti").join(groups, key))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for each node
     in ``links`` (node, root: two linked nodes in any order) but the roots.
@@ -34,6 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     round is written to the shared checkpoint folder.
     """
     shared_root(links.sparkSession)
+    lowest = F.min("root").alias("low"), F.count(F.lit(1)).alias("links")
     state = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)")))
     stars = links.filter("node != root").select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).distinct().checkpoint()
@@ -41,10 +53,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := stars.select(state.alias("s")).first().s) != before:
         before = now
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        low = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
-        large = both.filter("root > node").join(low, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        low = large.groupBy("node").agg(F.min("root").alias("low"))
-        small = large.join(low, "node").select(F.explode(F.array(
+        low = both.groupBy("node").agg(*lowest).withColumn("low", F.least("node", "low"))
+        large = join_groups(both.filter("root > node"), low, "node", "links").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        low = large.groupBy("node").agg(*lowest)
+        small = join_groups(large, low, "node", "links").select(F.explode(F.array(
             F.struct(F.col("node"), F.col("low").alias("root")),
             F.struct(F.col("root").alias("node"), F.col("low").alias("root")))).alias("link")).select("link.*")
         stars = small.filter("node != root").distinct().checkpoint()

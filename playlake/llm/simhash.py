@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.arrowtext import utf8_texts
-from playlake.llm.components import connected_components, local_stars
+from playlake.llm.components import connected_components, join_groups, local_stars
 from playlake.session import shared_root
 
 SEED = 42
@@ -171,10 +171,12 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3, most: int
     links = close_links(buckets(distinct.select("fingerprint"), radius, most), radius)
     roots = connected_components(links)  # only fingerprints that have a link
     linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("documents").alias("size"))
+        .withColumn("root", F.coalesce("root", "fingerprint")).checkpoint()
+    groups = linked.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), F.sum("documents").alias("size"), F.count(F.lit(1)).alias("members"))
     # A document alone in its group needs no other's id.
-    named = linked.join(groups.filter("size > 1"), "root").select("fingerprint", "component_id")
+    named = join_groups(linked.select("root", "fingerprint"), groups.filter("size > 1"), "root", "members") \
+        .select("fingerprint", "component_id")
     return prints.join(named, "fingerprint", "left").select(
         "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -5,7 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from playlake.llm import simhash
-from playlake.llm.components import connected_components
+from playlake.llm.components import connected_components, join_groups
 
 
 def plain_fingerprint(text, n=3):
@@ -79,5 +79,14 @@ def test_components_of_a_long_chain(spark):
     assert {r.node for r in got} == set(range(1, 301)) and {r.root for r in got} == {0}
 
 
+@pytest.mark.parametrize("busiest", [1, 2, 1000])
+def test_groups_join_alike_however_many_are_busy(spark, busiest):
+    rows = spark.range(60).select(F.when(F.col("id") < 40, 0).otherwise(F.col("id") % 4).alias("key"), "id")
+    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("first")).filter("key < 3")
+    got = {(r.key, r.id, r.first) for r in join_groups(rows, groups, "key", "members", busiest).collect()}
+    first = {0: 0, 1: 41, 2: 42}
+    assert got == {(k, i, first[k]) for i in range(60) if (k := 0 if i < 40 else i % 4) < 3}
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
