@@ -52,26 +52,45 @@ def trigram_cells(data: np.ndarray) -> np.ndarray:
     return (b[:-2] * np.uint32(40503) + b[1:-1] * np.uint32(2654435) + b[2:] * np.uint32(97)) % np.uint32(CELLS - 15)
 
 
-def fit_text_model(labelled: DataFrame, rows: int = 3000, chars: int = 5000, smoothing: float = 0.02) -> TextModel:
+def stated_language(label: Column) -> Column:
+    """The language that a label such as ``fr-CA`` states, null if it states none."""
+    label = F.lower(F.trim(label))
+    language = F.coalesce(F.nullif(F.regexp_extract(label, "^[a-z]+", 0), F.lit("")), F.nullif(label, F.lit("")))
+    return F.nullif(language, F.lit(UNKNOWN))
+
+
+def fit_text_model(labelled: DataFrame, texts: int = 1000, chars: int = 5000, smoothing: float = 0.02) -> TextModel:
     """Fit trigram likelihoods on ``text`` and ``lang``.
 
-    Uses about ``rows`` labelled rows, picked by the hash of their text, and
-    ``chars`` characters of each.  This bounds what reaches the driver; only
-    the model is fitted on it, never a decision.
+    Every language with a labelled text is in the model, however rare it is.
+    It is fitted on all its distinct texts or, if there are more than twice
+    ``texts``, on about ``texts`` to twice as many, picked by their hash, and
+    on ``chars`` characters of each.  Tasks count the trigrams; the driver
+    gets 256 KB per language.
     """
-    known = labelled.filter("lang IS NOT NULL AND text <> ''")
-    one_in = max(1, labelled.count() // rows)
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0) \
-        .select(F.lower("lang").alias("lang"), F.substring("text", 1, chars).alias("text")).collect()
-    if not sample:
+    known = labelled.select(stated_language(F.col("lang")).alias("lang"), "text", F.xxhash64("text").alias("hash")) \
+        .filter("lang IS NOT NULL AND text <> ''")
+    found = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()
+    if not found:
         return TextModel([UNKNOWN], np.full((CELLS, 1), -math.log(CELLS), np.float32))
-    languages = sorted({r.lang for r in sample})
-    counts = np.zeros((CELLS, len(languages) + 1))
-    for r in sample:
-        data = np.frombuffer(r.text.encode(), np.uint8)
-        if len(data) > 2:
-            counts[:, languages.index(r.lang)] += np.bincount(trigram_cells(data), minlength=CELLS)
-    counts += smoothing
+    one_in = F.create_map(*[F.lit(x) for r in found for x in (r.lang, max(1, r.texts // texts))])
+
+    def count(group: pa.Table) -> pa.Table:
+        cells = np.zeros(CELLS, np.int64)
+        for text in group["text"]:
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            if len(data) > 2:
+                cells += np.bincount(trigram_cells(data), minlength=CELLS)
+        return pa.table({"lang": [group["lang"][0].as_py()], "cells": [cells.astype(np.uint32).tobytes()]})
+
+    counted = known.filter(F.pmod("hash", F.element_at(one_in, F.col("lang"))) == 0) \
+        .select("lang", "hash", F.substring("text", 1, chars).alias("text")).dropDuplicates(["lang", "hash"]) \
+        .groupBy("lang").applyInArrow(count, "lang string, cells binary").collect()
+    cells = {r.lang: np.frombuffer(r.cells, np.uint32) for r in counted}
+    languages = sorted(r.lang for r in found)
+    counts = np.full((CELLS, len(languages) + 1), smoothing)
+    for k, name in enumerate(languages):
+        counts[:, k] += cells.get(name, 0)
     counts[:, -1] = 1.0
     return TextModel([*languages, UNKNOWN], np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
@@ -108,7 +127,9 @@ def _log_odds(matches: Column, known: Column, languages: int, trust: float) -> C
 def with_evidence(docs: DataFrame, model: TextModel, declared: str | None, address: str | None, host: str | None,
                   trust_declared: float, trust_suffix: float, evidence: int) -> DataFrame:
     """``docs`` packed as ``__doc`` with the log likelihoods ``__score`` of all
-    evidence but the host, and the levels of the host: ``__host``, ``__domain``, ``__suffix``."""
+    evidence but the host, the levels of the host: ``__host``, ``__domain``, ``__suffix``, and
+    the declared language if the model lacks it: ``__other``.  Such a declaration speaks for
+    the unknown language."""
     @F.arrow_udf("array<double>")
     def score(texts: pa.Array) -> pa.Array:
         values = text_scores(utf8_texts(texts), model, evidence)
@@ -121,16 +142,18 @@ def with_evidence(docs: DataFrame, model: TextModel, declared: str | None, addre
     name = F.lower(F.coalesce(column(host), F.try_parse_url(column(address), F.lit("HOST")), F.lit("")))
     labels = F.split(name, r"\.")
     suffix = F.when(F.size(labels) > 1, F.element_at(labels, -1)).otherwise("")
-    stated = F.lower(F.regexp_extract(column(declared), "^[A-Za-z]+", 0))
+    stated = stated_language(column(declared))
     by_suffix = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])
     languages = F.array(*[F.lit(x) for x in model.languages])
     count = len(model.languages)
     # Not deterministic, as far as Spark knows: else it may score a text once per use.
     return doc.withColumn("__text", score.asNondeterministic()(column("text"))).withColumns({
         "__host": name, "__domain": F.when(F.size(labels) > 1, F.concat_ws(".", F.slice(labels, -2, 2))).otherwise(""),
-        "__suffix": suffix, "__stated": stated, "__country": F.element_at(by_suffix, suffix)}) \
+        "__suffix": suffix, "__other": F.when(~F.array_contains(languages, stated), stated),
+        "__stated": F.when(F.array_contains(languages, stated), stated).when(stated.isNotNull(), UNKNOWN),
+        "__country": F.element_at(by_suffix, suffix)}) \
         .withColumn("__score", F.transform(languages, lambda x, i: F.get("__text", i)
-                    + _log_odds(x == F.col("__stated"), F.array_contains(languages, F.col("__stated")), count, trust_declared)
+                    + _log_odds(x == F.col("__stated"), F.col("__stated").isNotNull(), count, trust_declared)
                     + _log_odds(x == F.col("__country"), F.array_contains(languages, F.col("__country")), count, trust_suffix))) \
         .drop("__text", "__stated", "__country")
 
@@ -169,15 +192,19 @@ def host_priors(scored: DataFrame, languages: int, strength: float) -> DataFrame
         .select("__host", "__domain", "__suffix", smoothed(F.col("__above")).alias("__prior"))
 
 
+def _has_letters(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: TextModel, declared: str | None = None, address: str | None = None,
              host: str | None = None, trust_declared: float = 0.9, trust_suffix: float = 0.7,
              strength: float = 20.0, evidence: int = 300) -> DataFrame:
     """``docs`` with ``language`` and ``probability``.
 
     ``declared``, ``address`` (a URL) and ``host`` name columns of ``docs``;
-    a null in them, or an unknown value, is no evidence.  ``language`` is
-    ``und`` where no known language explains the text better than chance, and
-    for a null text or one without letters.  Input columns named ``language``
+    a null in them is no evidence.  Where no language of the model explains the
+    text better than chance, ``language`` is the declared one if the model
+    lacks it, else ``und``.  It is ``und`` as well for a null text or one without letters.  Input columns named ``language``
     or ``probability`` are replaced.  An empty table stays empty.
     """
     scored = with_evidence(docs, model, declared, address, host, trust_declared, trust_suffix, evidence)
@@ -186,17 +213,23 @@ def identify(docs: DataFrame, model: TextModel, declared: str | None = None, add
     priors = stored(host_priors(scored, len(model.languages), strength).select("__host", "__prior"), "host-priors")
     languages = F.array(*[F.lit(x) for x in model.languages])
     best = F.array_max(F.zip_with("__posterior", languages, lambda p, x: F.struct(p.alias("p"), x.alias("x"))))
-    has_letters = F.coalesce(F.col("__doc.text").rlike(r"\p{L}"), F.lit(False))
+    has_letters = _has_letters(F.col("__doc.text"))
+    found = F.coalesce(F.when(F.col("__best.x") == UNKNOWN, F.col("__other")), F.col("__best.x"))
     kept = [c for c in docs.columns if c not in ("language", "probability")]
     return scored.join(priors, "__host") \
         .withColumn("__posterior", _posterior(F.col("__score"), F.col("__prior"))).withColumn("__best", best) \
         .select(*[F.col("__doc").getField(c).alias(c) for c in kept],
-                F.when(has_letters, F.col("__best.x")).otherwise(UNKNOWN).alias("language"),
+                F.when(has_letters, found).otherwise(UNKNOWN).alias("language"),
                 F.when(has_letters, F.col("__best.p")).otherwise(1.0).alias("probability"))
 
 
+def is_identified(model: TextModel) -> Column:
+    """Whether the language of a row of ``identify`` was told.  A model without
+    any language tells none, so no text with letters is turned down by it."""
+    return F.col("language") != UNKNOWN if len(model.languages) > 1 else _has_letters(F.col("text"))
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` whose language can be told; declared languages and sources are the evidence beside the text."""
     model = fit_text_model(docs)
-    return identify(docs, model, declared="lang", host="source").filter(F.col("language") != UNKNOWN) \
-        .select(*docs.columns)
+    return identify(docs, model, declared="lang", host="source").filter(is_identified(model)).select(*docs.columns)

@@ -90,8 +90,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, and whether a language was told."""
     docs = read_table(spark, root, "documents")
-    found = language.identify(docs, language.fit_text_model(docs), declared="lang", host="source")
-    return found.select("doc_id", "language", "probability", (F.col("language") != language.UNKNOWN).alias("kept"))
+    model = language.fit_text_model(docs)
+    found = language.identify(docs, model, declared="lang", host="source")
+    return found.select("doc_id", "language", "probability", language.is_identified(model).alias("kept"))
 
 
 def page_languages(spark: SparkSession, root: str) -> DataFrame:

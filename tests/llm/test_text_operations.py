@@ -103,6 +103,20 @@ def test_language_evidence_beside_the_text(spark):
     assert language.identify(frame.limit(0), model, declared="declared").count() == 0
 
 
+def test_rare_and_unlabelled_languages_are_kept(spark):
+    # Made-up sentences; the rare language has 3 texts among 9,000.
+    rare = [(10_000 + i, "ja nei ikke hvorfor deres gjennom " * 4 + str(i), "no-NO", "n") for i in range(3)]
+    schema = "doc_id long, text string, lang string, source string"
+    docs = spark.createDataFrame(language_rows(3, 9000, 20) + rare, schema)
+    model = language.fit_text_model(docs)
+    assert model.languages == ["de", "en", "fr", "no", language.UNKNOWN]
+    assert language.keep_identified(docs).filter("doc_id >= 10000").count() == 3
+    other = spark.createDataFrame([(1, "zwykly przyklad zdania wymyslonego tylko tutaj", "pl", None)], schema)
+    assert language.identify(other, model, declared="lang").first().language == "pl"
+    unlabelled = docs.limit(50).withColumn("lang", F.lit(None).cast("string"))
+    assert language.keep_identified(unlabelled).count() == 50
+
+
 def test_neighbours_against_all_rows(spark):
     rnd = np.random.default_rng(0)
     centres = rnd.normal(size=(20, 16)) * 2
