@@ -1,9 +1,9 @@
 """License statements in documents by conditional compression.
 
-Blocks of lines that mention licensing are compressed alone and with each
-license template as a dictionary.  The templates that save most are compared
-with the block word by word, and the one with the fewest differing words wins
-if its wording is there.
+Blocks of lines that mention licensing are searched for the wording of every
+license template, word by word.  Where several templates fit one place, the
+one with the fewest differing words wins, then the one that saves most when
+the place is compressed with the template as a dictionary.
 """
 
 from __future__ import annotations
@@ -71,13 +71,14 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, str]]:
         yield start, text[start:end]
 
 
-def differences(template: list[str], block: list[str]) -> tuple[int, list[str]]:
-    """Words of the template that are missing, and each changed place as
-    ``-missing +found``, within the part of the block that the template covers."""
+def differences(template: list[str], block: list[str]) -> tuple[int, list[str], int, int]:
+    """Words of the template that are missing, each changed place as
+    ``-missing +found`` within the part of the block that the template covers,
+    and the first word of that part and the one after its last."""
     matches = [o for o in SequenceMatcher(None, template, block, autojunk=False).get_opcodes()]
     same = [i for i, o in enumerate(matches) if o[0] == "equal"]
     if not same:
-        return len(template), []
+        return len(template), [], 0, 0
     missing, changes = 0, []
     for i, (kind, a, b, c, d) in enumerate(matches):
         if kind != "equal":
@@ -86,43 +87,76 @@ def differences(template: list[str], block: list[str]) -> tuple[int, list[str]]:
                 found = block[c:d] if same[0] < i < same[-1] else []
                 missing += max(0, len(found) - (b - a))
                 changes.append(" ".join([f"-{w}" for w in template[a:b]] + [f"+{w}" for w in found]))
-    return missing, changes
+    return missing, changes, matches[same[0]][3], matches[same[-1]][4]
+
+
+class Template:
+    """A notice's words, cut into one piece more than words may differ: at
+    least one piece is then unchanged wherever the notice stands."""
+
+    def __init__(self, license: str, text: str, tolerance: float, options: dict) -> None:
+        self.license, self.words = license, WORDS.findall(text.lower())
+        self.allowed = int(tolerance * len(self.words))
+        cuts = [len(self.words) * i // (self.allowed + 1) for i in range(self.allowed + 2)]
+        self.pieces = [(a, f" {' '.join(self.words[a:b])} ") for a, b in zip(cuts, cuts[1:]) if b > a]
+        self.compressor = zstandard.ZstdCompressor(
+            dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options)
+
+    def places(self, joined: str, words: list[str]) -> Iterator[tuple[int, int, int, list[str]]]:
+        """(first word, word after the last, differing words, differences) of
+        each place in ``words`` with the notice's wording."""
+        seen = set()
+        for offset, piece in self.pieces:
+            at, counted, word = joined.find(piece), 0, 0
+            while at >= 0:
+                word += joined.count(" ", counted, at)
+                counted = at
+                if word - offset not in seen:
+                    seen.add(word - offset)
+                    low = max(0, word - offset - self.allowed)
+                    missing, changes, first, last = differences(
+                        self.words, words[low:word - offset + len(self.words) + self.allowed])
+                    # A missing number means another version.
+                    if missing <= self.allowed and not any(re.search(r"(^|\s)-\S*\d", c) for c in changes):
+                        yield low + first, low + last, missing, changes
+                at = joined.find(piece, at + 1)
 
 
 class LicenseMatcher:
-    def __init__(self, templates: dict[str, list[str]], finalists: int, tolerance: float) -> None:
-        self.finalists, self.tolerance = finalists, tolerance
+    def __init__(self, templates: dict[str, list[str]], tolerance: float) -> None:
         options = {"level": 19, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
         self.alone = zstandard.ZstdCompressor(**options)
-        self.templates = [
-            (name, WORDS.findall(text.lower()), zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options))
-            for name, texts in templates.items() for text in texts]
-
-    def match(self, block: str) -> dict | None:
-        """The license of the block, or None if no template's wording is in it."""
-        data = block.encode()
-        size = len(self.alone.compress(data))
-        saved = sorted(((1 - len(c.compress(data)) / size, i) for i, (_, _, c) in enumerate(self.templates)),
-                       key=lambda x: (-x[0], x[1]))
-        words, best = WORDS.findall(block.lower()), None
-        for reduction, i in saved[:self.finalists]:
-            name, template, _ = self.templates[i]
-            missing, changes = differences(template, words)
-            if any(re.search(r"(^|\s)-\S*\d", c) for c in changes):
-                continue  # another version
-            if missing <= self.tolerance * len(template) and (best is None or missing < best["n_different"]):
-                best = {"license": name, "reduction": reduction, "n_different": missing, "differences": changes}
-        return best
-
-
-def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, finalists: int = 5,
-                  tolerance: float = 0.1) -> DataFrame:
+        self.templates = [Template(name, text, tolerance, options) for name, texts in templates.items() for text in texts]
+
+    def match(self, block: str) -> list[dict]:
+        """The license statements of the block in order, each at a place of its own."""
+        spans = [m.span() for m in WORDS.finditer(block)]
+        words = [block[a:b].lower() for a, b in spans]
+        joined = f" {' '.join(words)} "
+        found = []
+        for template in self.templates:
+            for first, last, missing, changes in template.places(joined, words):
+                start, end = spans[first][0], spans[last - 1][1]
+                end += block[end:end + 1] == "."
+                data = block[start:end].encode()
+                reduction = 1 - len(template.compressor.compress(data)) / len(self.alone.compress(data))
+                found.append((missing, -reduction, first, last, {
+                    "start": start, "block": block[start:end], "license": template.license, "reduction": reduction,
+                    "n_different": missing, "differences": changes}))
+        taken, statements = bytearray(len(words)), []
+        for _, _, first, last, statement in sorted(found, key=lambda x: x[:4]):
+            if not any(taken[first:last]):
+                taken[first:last] = b"\1" * (last - first)
+                statements.append(statement)
+        return sorted(statements, key=lambda s: s["start"])
+
+
+def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, tolerance: float = 0.1) -> DataFrame:
     """License statements of the documents (doc_id, text), one row each.
 
-    ``start`` and ``block``, the place and text of the lines; ``license``;
+    ``start`` and ``block``, the place and text of the statement; ``license``;
     ``reduction``, the share of the compressed size that the template saves;
-    ``n_different`` and ``differences``, the words in which the block departs
+    ``n_different`` and ``differences``, the words in which the statement departs
     from the template, at most ``tolerance`` of its length.  The whole text is
     read.  A null or empty text has no statement; repeated rows are reported
     one by one.
@@ -132,15 +166,15 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
               ("n_different", pa.int32()), ("differences", pa.list_(pa.string()))]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = LicenseMatcher(templates, finalists, tolerance)
+        matcher = LicenseMatcher(templates, tolerance)
         for batch in batches:
             schema = pa.schema([("doc_id", batch.schema.field("doc_id").type), *fields])
             ids, texts = batch.columns
             rows = []
             for i, text in enumerate(texts):
                 for start, block in candidate_blocks(text.as_py() or ""):
-                    if found := matcher.match(block):
-                        rows.append({"doc_id": ids[i].as_py(), "start": start, "block": block, **found})
+                    for found in matcher.match(block):
+                        rows.append({"doc_id": ids[i].as_py(), **found, "start": start + found["start"]})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return docs.select("doc_id", "text").mapInArrow(

@@ -48,6 +48,16 @@ def test_license_statements(spark):
     assert all(r.reduction > 0.3 and not r.n_different for r in got)
 
 
+def test_several_licenses_in_one_block():
+    matcher = licenses.LicenseMatcher(licenses.TEMPLATES, 0.1)
+    notices = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    for gap in (" ", "\n", " and some other words "):
+        block = gap.join(text for _, text in notices)
+        found = matcher.match(block)
+        assert [s["license"] for s in found] == [name for name, _ in notices]
+        assert all(block[s["start"]:].startswith(s["block"]) for s in found)
+
+
 PAGE = """<html><head><title>t</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies</div>
 <nav><a href=/>Home</a></nav><article><h1>Head &amp; tail</h1><p>First&nbsp;  line<br>goes on<p>Second
 <div class=ad>Buy</div><script>x("<p>no</p>")</script><!-- <p>no</p> --><ul><li><a href=a>Other page</a></ul>
