@@ -1,6 +1,6 @@
 """License statements in documents by conditional compression.
 
-Blocks of lines that mention licensing are searched for the wording of every
+Paragraphs that mention licensing are searched for the wording of every
 license template, word by word.  Where several templates fit one place, the
 one with the fewest differing words wins, then the one that saves most when
 the place is compressed with the template as a dictionary.
@@ -48,27 +48,20 @@ TEMPLATES = {
 }
 
 MENTION = re.compile(r"licen[sc]e|redistribution and use|permission is hereby|\bCC0\b", re.IGNORECASE)
+EMPTY_LINES = re.compile(r"\n\s*\n")
 WORDS = re.compile(r"\w+(?:[.-]\w+)*")
 
 
 def candidate_blocks(text: str) -> Iterator[tuple[int, str]]:
-    """(start, block) of each run of adjacent non-empty lines from a line that
-    mentions licensing to the last one that does."""
-    start, end = None, 0
-    for mention in MENTION.finditer(text):
-        if mention.start() < end:
-            continue
-        line = text.rfind("\n", 0, mention.start()) + 1
-        stop = text.find("\n", mention.end())
-        stop = len(text) if stop < 0 else stop
-        if start is not None and line == end + 1:
-            end = stop
-            continue
-        if start is not None:
+    """(start, block) of each run of non-empty lines that mentions licensing."""
+    if not MENTION.search(text):
+        return
+    start = 0
+    for gap in [*EMPTY_LINES.finditer(text), None]:
+        end = gap.start() if gap else len(text)
+        if MENTION.search(text, start, end):
             yield start, text[start:end]
-        start, end = line, stop
-    if start is not None:
-        yield start, text[start:end]
+        start = gap.end() if gap else end
 
 
 def differences(template: list[str], block: list[str]) -> tuple[int, list[str], int, int]:

@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ def test_license_statements(spark):
     assert all(r.reduction > 0.3 and not r.n_different for r in got)
 
 
+def test_wrapped_license_notices():
+    matcher = licenses.LicenseMatcher(licenses.TEMPLATES, 0.1)
+    for name, prefix in (("MIT", ""), ("BSD-3-Clause", " * ")):
+        notice = textwrap.fill(licenses.TEMPLATES[name][1], 80, initial_indent=prefix, subsequent_indent=prefix)
+        text = f"About the license.\n\nCopyright someone\n{notice}:\nmore\n\nEnd"
+        found = [s for _, block in licenses.candidate_blocks(text) for s in matcher.match(block)]
+        assert [(s["license"], s["n_different"]) for s in found] == [(name, 0)]
+
+
 def test_several_licenses_in_one_block():
     matcher = licenses.LicenseMatcher(licenses.TEMPLATES, 0.1)
     notices = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
