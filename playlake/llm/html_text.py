@@ -4,12 +4,14 @@ A page is cut into text blocks.  The first pass labels a block by its length,
 the share of its letters that are link text, and the share of its words that
 are stop words.  The second gives short and doubtful blocks the label of
 their nearest decided neighbours.  Elements that never hold the article, by
-tag or by the words of their class, id or role, are left out beforehand.
+tag or by the words of their class, id or role, are left out beforehand; an
+element named by such words that wraps the article is not.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Set
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -37,16 +39,17 @@ ul
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements without article text.
 LEFT_OUT_TAGS = frozenset("""
-aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg template
+aside button canvas dialog footer head header iframe menu nav noscript object script select style svg template
 textarea
 """.split())
-# Words in class, id or role that mark menus, notices, adverts, comments and the like.
+# Words in class, id or role, or as tag, that mark menus, notices, adverts, comments and the like.
 LEFT_OUT_WORDS = frozenset("""
 ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter notice notices pagination
 popup promo promoted related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
 widget
 """.split())
+READER_COMMENTS = re.compile(r"(^|\s)(comments?|disqus|replies|respond)(?![a-z])")
 ARTICLE_TAGS = frozenset(("article", "main"))
 # An element that an open one of the same kind ends, if its own end tag is missing.
 ENDED_BY_SAME = frozenset("p li dt dd tr td th option".split())
@@ -60,14 +63,31 @@ class Block:
     in_article: bool
 
 
+@dataclass
+class Marked:
+    """An element marked by its words, with the letters outside links that are
+    in no marked element within it, and those of them in an article."""
+
+    parent: int
+    depth: int
+    comments: bool = False
+    holds_blocks: bool = False
+    letters: int = 0
+    article_letters: int = 0
+
+
 class BlockParser(HTMLParser):
-    """Collects a page's text blocks, character references decoded."""
+    """Collects a page's text blocks, character references decoded.  Marked
+    elements are numbered in page order from 1; those in ``wrappers`` are not left out."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Set[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.marked = [Marked(0, 0)]  # the page itself
+        self.inside = self.plain_articles = 0
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, left out, article
-        self.left_out = self.articles = self.links = self.link_letters = 0
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, left out by tag, marked, article
+        self.never_text = self.left_out = self.articles = self.links = self.link_letters = 0
         self.pieces: list[str] = []
 
     def end_block(self) -> None:
@@ -81,46 +101,95 @@ class BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
+            self.marked[self.inside].holds_blocks = True
         elif tag == "br":
             self.pieces.append(" ")
         if tag in VOID_TAGS:
             return
         if tag in ENDED_BY_SAME and self.open and self.open[-1][0] == tag:
             self.leave()
-        marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())}
-        out = tag in LEFT_OUT_TAGS or bool(marks & LEFT_OUT_WORDS) and tag not in ("html", "body", *ARTICLE_TAGS)
-        self.open.append((tag, out, tag in ARTICLE_TAGS))
-        self.left_out += out
-        self.articles += tag in ARTICLE_TAGS
+        names = [v.lower() for k, v in attrs if v and k in ("class", "id", "role")]
+        named = not LEFT_OUT_WORDS.isdisjoint([tag, *(w for name in names for w in re.split(r"[^a-z]+", name))])
+        never, article = tag in LEFT_OUT_TAGS, tag in ARTICLE_TAGS
+        marked = named and not never and not article and tag not in ("html", "body")
+        if marked:
+            self.marked.append(Marked(self.inside, self.marked[self.inside].depth + 1,
+                                      any(READER_COMMENTS.search(name) for name in names)))
+            self.inside = len(self.marked) - 1
+            self.left_out += self.inside not in self.wrappers
+        self.open.append((tag, never, marked, article and not named))
+        self.never_text += never
+        self.articles += article
+        self.plain_articles += article and not named
         self.links += tag == "a"
 
     def leave(self) -> None:
-        tag, out, article = self.open.pop()
-        self.left_out -= out
-        self.articles -= article
+        tag, never, marked, plain_article = self.open.pop()
+        if marked:
+            self.left_out -= self.inside not in self.wrappers
+            self.inside = self.marked[self.inside].parent
+        self.never_text -= never
+        self.articles -= tag in ARTICLE_TAGS
+        self.plain_articles -= plain_article
         self.links -= tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        if any(tag == t for t, _, _ in self.open):
+        if any(tag == t for t, *_ in self.open):
             while self.open[-1][0] != tag:
                 self.leave()
             self.leave()
 
     def handle_data(self, data: str) -> None:
+        if self.never_text:
+            return
+        if not self.links:
+            element, letters = self.marked[self.inside], len(data.strip())
+            element.letters += letters
+            element.article_letters += letters if self.plain_articles else 0
         if not self.left_out:
             self.pieces.append(data)
             if self.links:
                 self.link_letters += len(data) - data.count(" ")
 
 
+def find_wrappers(marked: list[Marked], most: float = 0.5, nearly_all: float = 0.9) -> set[int]:
+    """Marked elements around the article: those with most of the page's text,
+    or nearly all if they are a single block or named as readers' comments.  If no article or main
+    element is outside the marked ones, those around the outermost such elements
+    count too, unless there is more text outside."""
+    letters = [element.letters for element in marked]
+    for i in range(len(marked) - 1, 0, -1):
+        letters[marked[i].parent] += letters[i]
+    kept = {0}
+    for i, element in enumerate(marked[1:], 1):
+        share = most if element.holds_blocks and not element.comments else nearly_all
+        if element.parent in kept and letters[i] > share * letters[0]:
+            kept.add(i)
+    articles = [i for i, element in enumerate(marked) if element.article_letters]
+    if articles and kept.isdisjoint(articles):
+        depth = min(marked[i].depth for i in articles)
+        outermost = [i for i in articles if marked[i].depth == depth]
+        if sum(marked[i].article_letters for i in outermost) > sum(marked[i].letters for i in kept):
+            for i in outermost:
+                while i not in kept:
+                    kept.add(i)
+                    i = marked[i].parent
+    return kept - {0}
+
+
 def page_blocks(html: str) -> list[Block]:
-    parser = BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    def parse(wrappers: Set[int]) -> BlockParser:
+        parser = BlockParser(wrappers)
+        parser.feed(html)
+        parser.close()
+        parser.end_block()
+        return parser
+
+    parser = parse(frozenset())
+    wrappers = find_wrappers(parser.marked)
+    return parse(wrappers).blocks if wrappers else parser.blocks
 
 
 def first_pass(block: Block, short: int = 70, links: float = 0.5, few: float = 0.1, many: float = 0.2) -> bool | None:

@@ -86,6 +86,17 @@ def test_blocks_without_an_article_element():
     assert html_text.main_text(page) == f"{text}\n\nShort one.\n\n{text}"
 
 
+def test_wrappers_named_like_menus_or_comments():
+    text = "It was the best of times and it was the worst of times, as all of them said to the man in the house."
+    aside = f'<div class="comments"><p>{text}</p><p>{text}</p></div>'
+    for name in ('class="has-sidebar"', 'id="page-with-header"', 'class="comments-open"', 'class="share"'):
+        assert html_text.main_text(f"<p>Top</p><div {name}><article><p>{text}</p></article></div>") == text
+        assert html_text.main_text(f"<main><div {name}><p>{text}</p></div></main>") == text
+    assert html_text.main_text(f'<div class="has-sidebar"><article><p>{text}</p></article>{aside}</div>') == text
+    assert html_text.main_text(f'<div class="has-sidebar"><p>{text}</p>{aside}</div>') == text
+    assert html_text.main_text(f"<p>{text}</p>{aside}") == text
+
+
 def test_page_column(spark):
     pages = spark.createDataFrame([(PAGE,), (None,), ("<p>a",)], "html string")
     assert [r[0] for r in pages.select(html_text.extract_text("html")).collect()][1:] == ["", "a"]
