@@ -36,6 +36,7 @@ address article aside blockquote body caption center dd details dialog div dl dt
 h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead title tr
 ul
 """.split())
+WIDE = re.compile("[\u2e80-\ud7ff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]")
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements without article text.
 LEFT_OUT_TAGS = frozenset("""
@@ -192,17 +193,27 @@ def page_blocks(html: str) -> list[Block]:
     return parse(wrappers).blocks if wrappers else parser.blocks
 
 
-def first_pass(block: Block, short: int = 70, links: float = 0.5, few: float = 0.1, many: float = 0.2) -> bool | None:
+def stop_word_share(text: str) -> float:
+    words = [w.strip(".,;:!?\"'()").lower() for w in text.split()]
+    return sum(w in STOP_WORDS for w in words) / len(words)
+
+
+def text_length(text: str) -> int:
+    """Characters, of which a Chinese, Japanese or Korean one counts as three."""
+    return len(text) if text.isascii() else len(text) + 2 * len(WIDE.findall(text))
+
+
+def first_pass(block: Block, stop_words: float | None, short: int = 70, links: float = 0.5, few: float = 0.1, many: float = 0.2) -> bool | None:
     """True for article text, False for the rest, None if the block alone does
     not tell: short blocks, and those with stop words in between or, inside an
-    article, with few of them."""
+    article, with few of them.  Without a share of ``stop_words`` its length and links decide."""
     if block.link_letters > links * block.letters:
         return False
-    if len(block.text) < short:
+    if text_length(block.text) < short:
         return None
-    words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
-    density = sum(w in STOP_WORDS for w in words) / len(words)
-    return True if density >= many else False if density < few and not block.in_article else None
+    if stop_words is None or stop_words >= many:
+        return True
+    return False if stop_words < few and not block.in_article else None
 
 
 def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
@@ -224,13 +235,20 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     return [before[i] if before[i] == after[i] else block.in_article for i, block in enumerate(blocks)]
 
 
-def main_text(html: str) -> str:
+def main_text(html: str, known_language: float = 0.2) -> str:
     """The article's blocks in page order, joined by empty lines.  Where the
-    page marks its article, blocks outside it are left out."""
+    page marks its article, blocks outside it are left out.  Stop words count
+    only on pages with a share of them that is usual in their languages."""
     blocks = page_blocks(html)
     if any(b.in_article for b in blocks):
         blocks = [b for b in blocks if b.in_article]
-    labels = second_pass(blocks, [first_pass(b) for b in blocks])
+    shares = [stop_word_share(b.text) for b in blocks]
+    plain = [b.letters - b.link_letters for b in blocks]
+    known = sum(n * share for n, share in zip(plain, shares)) >= known_language * sum(plain)
+    labels = [first_pass(b, share if known else None) for b, share in zip(blocks, shares)]
+    if not known and False not in labels:  # nothing speaks against any block
+        labels = [True] * len(blocks)
+    labels = second_pass(blocks, labels)
     return "\n\n".join(b.text for b, text in zip(blocks, labels) if text)
 
 

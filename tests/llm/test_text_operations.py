@@ -97,6 +97,17 @@ def test_wrappers_named_like_menus_or_comments():
     assert html_text.main_text(f"<p>{text}</p>{aside}") == text
 
 
+def test_languages_without_stop_words():
+    # Made-up sentences.
+    russian = "Вчера вечером мы долго гуляли по набережной, а потом пили горячий чай и говорили о новых книгах."
+    chinese = "昨天晚上我们在河边散步了很久，然后喝了热茶，谈论了新书和下个月的旅行计划。"
+    italian = "Ieri sera abbiamo camminato a lungo sul fiume, poi abbiamo bevuto tè caldo e parlato di libri nuovi."
+    for text in (russian, chinese, italian):
+        menu = f"<div><a href=/>{text}</a></div>"
+        assert html_text.main_text(f"{menu}<h1>{text[:9]}</h1><p>{text}</p><p>{text}</p>{menu}").endswith(f"{text}\n\n{text}")
+        assert html_text.main_text(f"<h1>{text[:9]}</h1><p>{text}</p>") == f"{text[:9].strip()}\n\n{text}"
+
+
 def test_page_column(spark):
     pages = spark.createDataFrame([(PAGE,), (None,), ("<p>a",)], "html string")
     assert [r[0] for r in pages.select(html_text.extract_text("html")).collect()][1:] == ["", "a"]
