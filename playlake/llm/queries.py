@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import chat, decontaminate, html_text, language, licenses, mixing, nearest, sharding, simhash, warc
+from playlake.llm import (chat, codebooks, decontaminate, html_text, language, licenses, mixing, nearest, products, sharding,
+                          simhash, warc)
+from playlake.llm.components import join_groups
 from playlake.llm.stored import stored
+from playlake.llm.vectors import finite_vectors
 from playlake.session import new_work_dir
 from playlake.sources.tables import read_table
 
@@ -80,6 +83,31 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
 
 
+def whole_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """``id``, ``label`` and the embedding in steps of 1/256, as whole numbers."""
+    rows = finite_vectors(read_table(spark, root, "embeddings"), "vec_id", "embedding", "label")
+    return rows.withColumn("v", F.transform("v", lambda x: F.floor(x * 256).cast("double")))
+
+
+def largest_embedding_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the largest inner product with every fiftieth one."""
+    vectors = whole_embeddings(spark, root)
+    found = products.largest_products(vectors, vectors.filter(F.col("id") % 50 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("product").cast("long").alias("score"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A code of sixteen bytes for every embedding, and what it loses, also per label."""
+    rows, books = codebooks.compress(whole_embeddings(spark, root))
+    digest = F.sha2(F.lit(",".join(str(int(x)) for x in books.ravel())), 256)
+    coded = stored(rows.select(F.col("id").alias("vec_id"), F.coalesce(F.col("label").cast("string"), F.lit("none")).alias("group"),
+                               F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+                               "error"), "codes")
+    groups = coded.groupBy("group").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("members"))
+    return join_groups(coded, groups, "group", "members").select(
+        "vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, root, "pages")
