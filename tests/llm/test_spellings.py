@@ -45,5 +45,5 @@ def test_repeated_words_are_added_up(spark):
 def test_word_counts(spark):
     docs = [(1, "Hello, HELLO hello-Éclair 12 a"), (2, None), (3, ""), (4, "Éclair éclair Éclair hello " + "word " * 50_000)]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
-    assert {tuple(r) for r in spellings.count_words(frame).collect()} == {("hello", 4), ("Éclair", 3)}
-    assert {tuple(r) for r in spellings.count_words(frame, letters=4).collect()} == {("hello", 4), ("Éclair", 3), ("word", 50_000)}
+    assert {tuple(r) for r in spellings.count_words(spellings.words_of(frame)).collect()} == {("hello", 4), ("Éclair", 3)}
+    assert {tuple(r) for r in spellings.count_words(spellings.words_of(frame), letters=4).collect()} == {("hello", 4), ("Éclair", 3), ("word", 50_000)}
