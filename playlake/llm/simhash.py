@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.arrowtext import utf8_texts
 from playlake.llm.components import connected_components, join_groups, local_stars
+from playlake.llm.stored import stored
 from playlake.session import shared_root
 
 SEED = 42
@@ -185,5 +186,6 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the near-duplicates of a document with a smaller id.
     Rows without an id stay."""
     groups = near_duplicates(docs, **options)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    # Stored, so that Spark knows how few ids these may be and moves them, not the texts.
+    dropped = stored(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -73,9 +73,10 @@ def test_masks_miss_no_pair(spark, most):
     assert {n: got.get(n, n) for n in signed} == want
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("task_links", [10, 1000])
+def test_components_of_a_long_chain(spark, task_links):
     links = spark.range(300).select(F.col("id").alias("node"), (F.col("id") + 1).alias("root"))
-    got = connected_components(links).collect()
+    got = connected_components(links, task_links).collect()
     assert {r.node for r in got} == set(range(1, 301)) and {r.root for r in got} == {0}
 
 
