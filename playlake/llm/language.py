@@ -10,6 +10,7 @@ towards its suffix, and that towards the whole corpus.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,32 +60,36 @@ def stated_language(label: Column) -> Column:
     return F.nullif(language, F.lit(UNKNOWN))
 
 
-def fit_text_model(labelled: DataFrame, texts: int = 1000, chars: int = 5000, smoothing: float = 0.02) -> TextModel:
+def fit_text_model(labelled: DataFrame, texts: int = 1000, most_languages: int = 200, smoothing: float = 0.02) -> TextModel:
     """Fit trigram likelihoods on ``text`` and ``lang``.
 
-    Every language with a labelled text is in the model, however rare it is.
-    It is fitted on all its distinct texts or, if there are more than twice
-    ``texts``, on about ``texts`` to twice as many, picked by their hash, and
-    on ``chars`` characters of each.  Tasks count the trigrams; the driver
-    gets 256 KB per language.
+    The model holds the ``most_languages`` labels with the most texts, so that
+    stray labels cannot swell it; a document with another label can still be
+    given that one.  Each language is fitted on all its distinct texts or, if
+    there are more than twice ``texts``, on about ``texts`` to twice as many,
+    picked by their hash.  Tasks count the trigrams; the driver gets 256 KB
+    per language.
     """
     known = labelled.select(stated_language(F.col("lang")).alias("lang"), "text", F.xxhash64("text").alias("hash")) \
         .filter("lang IS NOT NULL AND text <> ''")
-    found = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()
+    found = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")) \
+        .orderBy(F.desc("texts"), "lang").limit(most_languages).collect()
     if not found:
         return TextModel([UNKNOWN], np.full((CELLS, 1), -math.log(CELLS), np.float32))
     one_in = F.create_map(*[F.lit(x) for r in found for x in (r.lang, max(1, r.texts // texts))])
 
-    def count(group: pa.Table) -> pa.Table:
-        cells = np.zeros(CELLS, np.int64)
-        for text in group["text"]:
-            data = np.frombuffer(text.as_py().encode(), np.uint8)
-            if len(data) > 2:
-                cells += np.bincount(trigram_cells(data), minlength=CELLS)
-        return pa.table({"lang": [group["lang"][0].as_py()], "cells": [cells.astype(np.uint32).tobytes()]})
+    def count(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lang, cells = None, np.zeros(CELLS, np.int64)
+        for batch in group:
+            lang = batch["lang"][0].as_py()
+            for text in utf8_texts(batch["text"]):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                for at in range(0, len(data) - 2, BLOCK_BYTES):
+                    cells += np.bincount(trigram_cells(data[at:at + BLOCK_BYTES + 2]), minlength=CELLS)
+        yield pa.record_batch({"lang": [lang], "cells": [cells.astype(np.uint32).tobytes()]})
 
     counted = known.filter(F.pmod("hash", F.element_at(one_in, F.col("lang"))) == 0) \
-        .select("lang", "hash", F.substring("text", 1, chars).alias("text")).dropDuplicates(["lang", "hash"]) \
+        .dropDuplicates(["lang", "hash"]) \
         .groupBy("lang").applyInArrow(count, "lang string, cells binary").collect()
     cells = {r.lang: np.frombuffer(r.cells, np.uint32) for r in counted}
     languages = sorted(r.lang for r in found)
@@ -230,6 +235,8 @@ def is_identified(model: TextModel) -> Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` whose language can be told; declared languages and sources are the evidence beside the text."""
+    """``docs`` whose language can be told; declared languages and sources are
+    the evidence beside the text.  All columns stay as they are."""
     model = fit_text_model(docs)
-    return identify(docs, model, declared="lang", host="source").filter(is_identified(model)).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("__row"), "text", "lang", "source")
+    return identify(rows, model, declared="lang", host="source").filter(is_identified(model)).select("__row.*")

@@ -145,6 +145,18 @@ def test_language_evidence_beside_the_text(spark):
     assert language.identify(frame.limit(0), model, declared="declared").count() == 0
 
 
+def test_stray_labels_lose_no_document(spark):
+    # Made-up labels, each on one text of a language that others name rightly.
+    schema = "doc_id long, text string, lang string, source string"
+    rows = language_rows(5, 120, 30)
+    stray = [(1000 + i, text, f"stray{'abcdefgh'[i]}", None) for i, (_, text, _, _) in enumerate(rows[:8])]
+    docs = spark.createDataFrame(rows + stray, schema).withColumn("language", F.lit("mine"))
+    model = language.fit_text_model(docs, most_languages=3)
+    assert len(model.languages) == 4 and not any(x.startswith("stray") for x in model.languages)
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns and {r.language for r in kept.collect()} == {"mine"} and kept.count() == 128
+
+
 def test_rare_and_unlabelled_languages_are_kept(spark):
     # Made-up sentences; the rare language has 3 texts among 9,000.
     rare = [(10_000 + i, "ja nei ikke hvorfor deres gjennom " * 4 + str(i), "no-NO", "n") for i in range(3)]
