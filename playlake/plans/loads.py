@@ -25,7 +25,7 @@ from playlake.operators.quality import enforce, run_query_checks, stack, store_r
 from playlake.plans import star
 from playlake.plans.lookups import build_event_extract
 from playlake.plans.quality import materialize
-from playlake.session import new_work_dir, path_exists, shared_root
+from playlake.session import holds_files, new_work_dir, path_exists, shared_root
 from playlake.sinks.files import write_keyed_table, write_parquet, write_partitioned
 from playlake.sinks.tables import (LOAD_MODES, create_namespace, dimension_load, ensure_tables, insert_into, reset_tables,
                                    rows_with_new_keys)
@@ -124,7 +124,8 @@ def stage_songs(spark: SparkSession, table: str, song_files: DataFrame) -> None:
 
 def read_for_staging(spark: SparkSession, path: str, fmt: str, kind: str, sep: str = ",", header_lines: int = 1,
                      json_paths: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
-    """Files at ``path`` as rows of a staging table; ``kind`` is ``events`` or ``songs``.
+    """Files at ``path``, at any folder depth, as rows of a staging table;
+    ``kind`` is ``events`` or ``songs``.
 
     ``delimited``   text fields by position, in the order ``fields`` (the table's
                     own by default), separated by ``sep``, after ``header_lines``
@@ -144,7 +145,7 @@ def read_for_staging(spark: SparkSession, path: str, fmt: str, kind: str, sep: s
     elif fmt == "json":
         names = [LOG_NAMES.get(c, c) if kind == "events" else c for c in schema.names]
         rows = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in names])) \
-            .option("multiLine", kind == "songs").json(path).toDF(*schema.names)
+            .options(multiLine=kind == "songs", recursiveFileLookup=True).json(path).toDF(*schema.names)
     else:
         rows = spark.read.parquet(path)
         return events_for_staging(rows) if kind == "events" else parse_song_bodies(rows)
@@ -153,9 +154,12 @@ def read_for_staging(spark: SparkSession, path: str, fmt: str, kind: str, sep: s
 
 def stage_reload(spark: SparkSession, table: str, path: str, fmt: str, kind: str, **options) -> None:
     """Empty a staging table and fill it from files, as :func:`read_for_staging`
-    reads them; an unknown format is refused before the table is touched."""
+    reads them; an unknown format, a path without files and a list of JSON
+    paths of the wrong length are refused before the table is touched."""
     if fmt not in SOURCE_FORMATS:
         raise ValueError(f"unknown source format {fmt!r}; expected one of {SOURCE_FORMATS}")
+    if not holds_files(spark, path):
+        raise FileNotFoundError(f"no files to stage at {path}")
     insert_into(spark, table, read_for_staging(spark, path, fmt, kind, **options), overwrite=True)
 
 
@@ -361,8 +365,7 @@ def daily_star_increment(spark: SparkSession, root: str, namespace: str | None =
 def stage_json_paths(spark: SparkSession, table: str, path: str, json_paths: list[str]) -> DataFrame:
     """Empty the events staging table and load JSON lines through an ordered
     path list, one path per staging column; returns the table."""
-    rows = read_json_paths(spark, path, json_paths, STAGING_EVENTS)
-    insert_into(spark, table, rows, overwrite=True)
+    stage_reload(spark, table, path, "json_paths", "events", json_paths=json_paths)
     return spark.table(table)
 
 

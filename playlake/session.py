@@ -88,6 +88,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(jpath)
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether there is a data file at ``path`` (a file, folder or pattern), at any depth."""
+    files, jpath = _file_system(spark, path)
+    for found in files.globStatus(jpath) or []:
+        listing = files.listFiles(found.getPath(), True)
+        while listing.hasNext():
+            if not listing.next().getPath().getName().startswith(("_", ".")):
+                return True
+    return False
+
+
 def _file_system(spark: SparkSession, path: str) -> tuple:
     """The file system that holds ``path`` (the default one for a path without scheme), and the path for it."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -112,6 +112,48 @@ def test_staging_formats(spark, tmp_path):
     assert staged(spark, tmp_path / "s.csv", "delimited", "songs", header_lines=0) == [want]
 
 
+def test_staging_from_nested_folders(spark, tmp_path):
+    # Made-up events and songs, three folders deep.
+    for day, user in (("01", {"id": "7", "names": ["A", None]}), ("02", {"names": []}), ("03", None)):
+        folder = tmp_path / "log" / "2026" / day
+        folder.mkdir(parents=True)
+        event = {"ts": 1772000000000 + int(day), "page": "Home", "Page": "other", "user": user, "tags": [{"n": 2.9}, {"n": "x"}]}
+        (folder / "events.json").write_text(json.dumps(event) + "\n" + ("no json\n" if day == "03" else ""))
+    paths = ["$.none"] * len(loads.STAGING_EVENTS.fields)
+    for column, path in {"page": "$.page", "ts": "$.ts", "userid": "$.user.id", "firstname": "$.user.names[0]", "status": "$.tags[0].n",
+                         "lastname": "$.user.names[1]", "iteminsession": "$.tags[1].n"}.items():
+        paths[loads.STAGING_EVENTS.names.index(column)] = path
+    ns = loads.new_namespace(spark, "t")
+    ensure_tables(spark, ns, {"events": loads.STAGING_EVENTS, "songs": loads.STAGING_SONGS})
+    rows = loads.stage_json_paths(spark, f"{ns}.events", str(tmp_path / "log"), paths).orderBy("ts")
+    got = [(r.ts, r.page, r.userid, r.firstname, r.lastname, r.status, r.iteminsession, r.artist) for r in rows.collect()]
+    assert got == [(None,) * 8, (1772000000001, "Home", 7, "A", None, 2, None, None),
+                   (1772000000002, "Home", None, None, None, 2, None, None), (1772000000003, "Home", None, None, None, 2, None, None)]
+    for letter in "AB":
+        (tmp_path / "songs" / letter / "C").mkdir(parents=True)
+        (tmp_path / "songs" / letter / "C" / "TR.json").write_text(json.dumps({"song_id": f"SO{letter}", "year": 2001}, indent=1))
+    loads.stage_reload(spark, f"{ns}.songs", str(tmp_path / "songs"), "json", "songs")
+    assert sorted(r.song_id for r in spark.table(f"{ns}.songs").collect()) == ["SOA", "SOB"]
+    (tmp_path / "empty" / "deeper").mkdir(parents=True)
+    (tmp_path / "empty" / "_SUCCESS").write_text("")
+    for path in (tmp_path / "empty", tmp_path / "missing"):
+        with pytest.raises(FileNotFoundError):
+            loads.stage_reload(spark, f"{ns}.songs", str(path), "json", "songs")
+    with pytest.raises(ValueError):
+        loads.stage_json_paths(spark, f"{ns}.events", str(tmp_path / "log"), paths[1:])
+    assert spark.table(f"{ns}.songs").count() == 2 and spark.table(f"{ns}.events").count() == 4
+
+
+def test_star_tables_reset_empties_every_table(spark):
+    root = sf_dir("sf0.001")
+    got = {r.table_name: (r.rows_before, r.rows_after) for r in loads.star_tables_reset(spark, root).collect()}
+    log, songs = spark.read.parquet(f"{root}/play_log.parquet"), spark.read.parquet(f"{root}/song_files.parquet")
+    want = {"staging_events": log.count(), "staging_songs": songs.count(), "songplays": star.title_matched_plays(log, songs).count(),
+            "users": star.build_dim_users(log).count(), "songs": star.build_dim_songs(songs).count(),
+            "artists": star.build_dim_artists(songs).count(), "time": star.build_dim_time_all_events(log).count()}
+    assert got == {name: (rows, 0) for name, rows in want.items()}
+
+
 def test_reruns_into_one_target_change_nothing(spark, tmp_path):
     root, target = sf_dir("sf0.001"), str(tmp_path)
     rows = lambda df: sorted(map(str, df.collect()))
