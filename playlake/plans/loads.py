@@ -442,7 +442,7 @@ def checked_star_load(spark: SparkSession, root: str) -> DataFrame:
 
 # Checks of the scheduled tables: query text, table, expected value.
 SCHEDULED_CHECKS = [
-    *[(f"SELECT count(*) FROM (SELECT 1 FROM {t} LIMIT 1)", t, 1) for t in ("staging_songs", "staging_events", "songplays")],
+    *[("SELECT count(*) FROM (SELECT 1 FROM {} LIMIT 1)", t, 1) for t in ("staging_songs", "staging_events", "songplays")],
     ("SELECT max(n) FROM (SELECT count(songplay_id) AS n FROM songplays GROUP BY songplay_id)", "songplays", 1),
     ("SELECT max(n) FROM (SELECT count(user_id) AS n FROM users GROUP BY user_id)", "users", 1),
     ("SELECT count(*) FROM songs WHERE duration IS NULL OR NOT duration > 0", "songs", 0),

@@ -204,6 +204,16 @@ def test_caller_checks(spark):
         run_query_checks(spark, "default", ["SELECT 1"], [], [1])
 
 
+def test_check_results_are_compared_as_they_are(spark):
+    queries = ["SELECT 0.5", "SELECT CAST(2 AS DOUBLE)", "SELECT CAST(3.0 AS DECIMAL(4,1))", "SELECT 'text'", "SELECT NULL",
+               "SELECT count(*) FROM {} WHERE id < 0", "SELECT 1 WHERE false", "SELECT double('NaN')", "SELECT array(1)"]
+    spark.range(3).createOrReplaceTempView("some_ids")
+    got = run_query_checks(spark, "default", queries, ["some_ids"] * 9, [0, 2, 3, 0, 0, 0, 1, 0, 1]).orderBy("check_no").collect()
+    assert [(r.observed, r.status) for r in got] == [
+        (None, "failed"), (2, "passed"), (3, "passed"), (None, "error"), (None, "failed"), (0, "passed"), (None, "failed"),
+        (None, "failed"), (None, "error")]
+
+
 def test_unknown_load_mode_changes_no_table(spark):
     ns = loads.new_namespace(spark, "t")
     ensure_tables(spark, ns, {"users": loads.USERS})
