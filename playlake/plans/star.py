@@ -52,9 +52,11 @@ def plays_with_user(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def build_songplays_keyed(log: DataFrame, song_files: DataFrame, *play_columns: str) -> DataFrame:
+def build_songplays_keyed(log: DataFrame, song_files: DataFrame, *play_columns: str,
+                          song_columns: tuple[str, ...] = ()) -> DataFrame:
     """Plays matched on title, artist and whole-second duration, MD5-keyed;
-    ``play_columns`` of the log are added to the fact's own.
+    ``play_columns`` of the log and ``song_columns`` of the catalogue are added
+    to the fact's own.
 
     One row per matching (play, catalogue record) pair; repeated plays repeat.
     A play without a listener gets user id -9999 and ``-NOUSER-`` in its key.
@@ -63,7 +65,7 @@ def build_songplays_keyed(log: DataFrame, song_files: DataFrame, *play_columns:
         "song", "artist", F.col("length"), "ts", "userId", "level", "sessionId", "location", "userAgent",
         whole_seconds("length").alias("_len_s"), *[F.col(c).alias(f"_play_{c}") for c in play_columns])
     c = catalogue_records(song_files).filter(F.col("song_id").isNotNull()).select(
-        "title", "artist_name", "song_id", "artist_id", whole_seconds("duration").alias("_dur_s"))
+        "title", "artist_name", "song_id", "artist_id", whole_seconds("duration").alias("_dur_s"), *song_columns)
     j = p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"])
                & (p["_len_s"] == c["_dur_s"]), "inner")
     return j.select(
@@ -72,7 +74,7 @@ def build_songplays_keyed(log: DataFrame, song_files: DataFrame, *play_columns:
         F.coalesce(user_id_int("userId"), F.lit(NO_USER_ID)).cast("int").alias("user_id"),
         "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"), *[F.col(f"_play_{c}").alias(c) for c in play_columns])
+        F.col("userAgent").alias("user_agent"), *[F.col(f"_play_{c}").alias(c) for c in play_columns], *song_columns)
 
 
 def songplays_keyed(spark: SparkSession, root: str) -> DataFrame:

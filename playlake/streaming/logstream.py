@@ -21,6 +21,7 @@ from playlake.functions.timefuncs import epoch_ms_to_timestamp_ms, utc_date
 from playlake.plans.activity import file_date
 from playlake.plans import star
 from playlake.session import path_exists, shared_root
+from playlake.sources.catalogue import CATALOGUE_SCHEMA
 
 LOG_SCHEMA = T.StructType([
     T.StructField("artist", T.StringType()), T.StructField("auth", T.StringType()),
@@ -87,6 +88,43 @@ def run_songplay_stream(spark: SparkSession, log_stream: DataFrame, song_files:
     return _run(writer, available_now)
 
 
+# ---------------------------------------------------------------- songs that arrive late
+
+def read_song_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue records under ``folder``, at any depth, as a stream, with the
+    time each ``arrived``: taken from the record if it says so, else from its file."""
+    schema = T.StructType([*CATALOGUE_SCHEMA.fields, T.StructField("arrived", T.TimestampType())])
+    songs = spark.readStream.schema(schema).option("recursiveFileLookup", "true").json(folder)
+    return songs.withColumn("arrived", F.coalesce("arrived", F.col("_metadata.file_modification_time")))
+
+
+def run_late_song_stream(spark: SparkSession, log_stream: DataFrame, song_stream: DataFrame, sink: str, checkpoint: str,
+                         wait: timedelta = timedelta(days=14), available_now: bool = True):
+    """Append each pair of a play and a matching song to the hash-keyed fact at
+    ``sink`` once, whichever of the two comes first (Parquet, exactly once).
+
+    A play waits for songs until ``wait`` after the day of its log file and is
+    then dropped from the state; songs are kept for good.  Days pass as log
+    files arrive, also while no songs do.  Log files come in order of their
+    days; one that comes more than a day late is not read.
+    """
+    day = F.timestamp_seconds(F.unix_date(file_date(F.col("source_file"))).cast("long") * 86_400)
+    log = log_stream.withColumn("file_day", day).withWatermark("file_day", "1 day")
+    songs = song_stream.withWatermark("arrived", "1 day")
+    pairs = star.build_songplays_keyed(log, songs, "file_day", song_columns=("arrived",))
+    in_time = F.col("arrived") <= F.col("file_day") + F.expr(f"INTERVAL '{int(wait.total_seconds())}' SECOND")
+    writer = pairs.filter(in_time).select(*star.FACT_COLUMNS).writeStream.format("parquet").option("path", sink) \
+        .option("checkpointLocation", checkpoint).outputMode("append")
+    # The log alone moves the time on: by default the slower of both inputs would.
+    policy = "spark.sql.streaming.multipleWatermarkPolicy"
+    before = spark.conf.get(policy)
+    spark.conf.set(policy, "max")
+    try:
+        return _run(writer, available_now)
+    finally:
+        spark.conf.set(policy, before)
+
+
 # ---------------------------------------------------------------- idempotent batch output
 
 def _batch_dir(sink: str, batch_id: int) -> str:
