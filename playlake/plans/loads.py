@@ -26,7 +26,7 @@ from playlake.plans import star
 from playlake.plans.lookups import build_event_extract
 from playlake.plans.quality import materialize
 from playlake.session import holds_files, new_work_dir, path_exists, shared_root
-from playlake.sinks.files import write_keyed_table, write_parquet, write_partitioned
+from playlake.sinks.files import write_parquet, write_partitioned
 from playlake.sinks.tables import (LOAD_MODES, create_namespace, dimension_load, ensure_tables, insert_into, reset_tables,
                                    rows_with_new_keys)
 from playlake.sources.catalogue import CATALOGUE_SCHEMA, infer_song_json, parse_song_bodies
@@ -512,7 +512,8 @@ def write_songs_partitioned(spark: SparkSession, songs: DataFrame, path: str) ->
 def partitioned_songs_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Songs dimension written partitioned by (year, artist) and read back."""
     path = f"{target or new_work_dir(spark, 'lake_songs')}/songs"
-    return write_songs_partitioned(spark, star.dim_songs(spark, root), path)
+    # Stored first: a partitioned write reads its input several times.
+    return write_songs_partitioned(spark, materialize(star.dim_songs(spark, root)), path)
 
 
 def song_json_infer_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -523,41 +524,52 @@ def song_json_infer_scan(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed upsert
 
-def upsert_files(spark: SparkSession, table_root: str, extract: DataFrame) -> DataFrame:
+UPSERT_RECORD = "version int, source_file string, bucket long, folder string"
+
+
+def current_buckets(record: DataFrame) -> dict[int, str]:
+    """The folder that holds the newest rows of each bucket; one entry per bucket."""
+    newest = record.filter(F.col("bucket").isNotNull()).groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
+    return {r.bucket: r.folder for r in newest.collect()}
+
+
+def upsert_files(spark: SparkSession, table_root: str, extract: DataFrame, bucket_sessions: int = 10_000) -> DataFrame:
     """Merge extract rows of files not merged yet into the session-item table.
 
-    Each call writes a new version of the table into a folder of its own, and
-    then records the merged files with the version's number and folder.  The
-    record is written last and names the current version, so a version whose
-    write broke off is never read.  Files already recorded are skipped.
-    Merging several pending files at once gives the same table as merging
-    them one by one in file order, because a later file always wins a key.
+    The table is kept in buckets of ``bucket_sessions`` successive session
+    numbers.  A merge reads and writes only the buckets its files touch, into a
+    folder of its own, and then records the merged files and those buckets in
+    one write.  The newest recorded folder of each bucket makes up the table,
+    so a merge that broke off is never read, and files already recorded are
+    skipped.  Merging several pending files at once gives the same table as
+    merging them one by one in file order, because a later file always wins a key.
     """
-    log_path = f"{table_root}/merged_files"
-    merged = spark.read.parquet(log_path) if path_exists(spark, log_path) else None
-    last = merged.agg(F.max(F.struct("version", "folder"))).first()[0] if merged is not None else None
-    pending = extract if merged is None else extract.join(merged.select("source_file"), "source_file", "left_anti")
-    rows = pending.select(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("session_item_number"),
-                          "artist", "song", "length", "source_file", "ts")
-    if last is not None:
-        current = spark.read.parquet(f"{table_root}/{last.folder}")
-        if pending.isEmpty():
-            return current
-        rows = rows.unionByName(current.select(
-            "session_id", "session_item_number", F.col("artist_name").alias("artist"),
-            F.col("song_title").alias("song"), F.col("song_length").alias("length"), "source_file", "ts"))
-    newest = F.max(F.struct("source_file", "ts", "artist", "song", "length")).alias("w")
-    table = rows.groupBy("session_id", "session_item_number").agg(newest).select(
-        "session_id", "session_item_number", F.col("w.artist").alias("artist_name"),
-        F.col("w.song").alias("song_title"), F.col("w.length").alias("song_length"),
-        F.col("w.source_file").alias("source_file"), F.col("w.ts").alias("ts"))
-    version = last.version + 1 if last is not None else 1
-    folder = f"version-{version}-{uuid.uuid4().hex[:8]}"
+    record_path = f"{table_root}/merges"
+    known = path_exists(spark, record_path)
+    record = spark.read.schema(UPSERT_RECORD).parquet(record_path) if known else spark.createDataFrame([], UPSERT_RECORD)
+    pending = extract.join(record.select("source_file"), "source_file", "left_anti") if known else extract
     key = ["session_id", "session_item_number"]
-    write_keyed_table(table, f"{table_root}/{folder}", key, key, mode="errorifexists")
-    pending.select("source_file").distinct().withColumns({"version": F.lit(version), "folder": F.lit(folder)}) \
-        .write.mode("append").parquet(log_path)
-    return spark.read.parquet(f"{table_root}/{folder}")
+    columns = [*key, "artist_name", "song_title", "song_length", "source_file", "ts"]
+    rows = materialize(pending.select(
+        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("session_item_number"),
+        F.col("artist").alias("artist_name"), F.col("song").alias("song_title"), F.col("length").alias("song_length"), "source_file", "ts"))
+    bucket = F.coalesce(F.floor(F.col("session_id") / bucket_sessions), F.lit(-1))
+    touched = [r.bucket for r in rows.select(bucket.alias("bucket")).distinct().collect()]
+    buckets = current_buckets(record)
+    stored = lambda numbers: spark.read.schema(rows.schema).parquet(*[f"{table_root}/{buckets[n]}/bucket={n}" for n in numbers])
+    if touched:
+        before = [n for n in touched if n in buckets]
+        merged = (rows.unionByName(stored(before)) if before else rows).groupBy(*key).agg(
+            F.max(F.struct("source_file", "ts", "artist_name", "song_title", "song_length")).alias("w"))
+        version = (record.agg(F.max("version")).first()[0] or 0) + 1
+        folder = f"version-{version}-{uuid.uuid4().hex[:8]}"
+        merged.select(*key, *[F.col(f"w.{c}").alias(c) for c in columns[2:]], bucket.alias("bucket")) \
+            .repartition("bucket").sortWithinPartitions("bucket", *key).write.partitionBy("bucket").parquet(f"{table_root}/{folder}")
+        files = rows.select("source_file").distinct().select(F.lit(version), "source_file", F.lit(None).cast("long"), F.lit(None).cast("string"))
+        files.union(spark.createDataFrame([(version, None, n, folder) for n in touched], UPSERT_RECORD)).toDF(*record.columns) \
+            .coalesce(1).write.mode("append").parquet(record_path)
+        buckets |= dict.fromkeys(touched, folder)
+    return stored(sorted(buckets)) if buckets else rows
 
 
 def keyed_upsert_daily(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -185,6 +185,24 @@ def test_broken_upsert_version_is_ignored(spark, tmp_path):
     assert loads.upsert_files(spark, str(tmp_path / "t"), ex).count() == want
 
 
+def test_upsert_writes_only_touched_buckets(spark, tmp_path):
+    # Made-up plays: session, item, title, file.
+    def extract(*plays):
+        rows = [(s, i, "A", t, 1.0, f"{day}.json", 1) for s, i, t, day in plays]
+        return spark.createDataFrame(rows, "sessionId long, itemInSession int, artist string, song string, length double, source_file string, ts long")
+
+    def merge(*plays):
+        table = loads.upsert_files(spark, str(tmp_path), extract(*plays), bucket_sessions=10)
+        return sorted((r.session_id, r.session_item_number, r.song_title) for r in table.collect())
+
+    merge((1, 0, "a", 1), (15, 0, "b", 1), (27, 3, "c", 1))
+    assert merge((15, 0, "new", 2), (16, 0, "d", 2)) == [(1, 0, "a"), (15, 0, "new"), (16, 0, "d"), (27, 3, "c")]
+    second = next(tmp_path.glob("version-2-*"))
+    assert [p.name for p in second.glob("bucket=*")] == ["bucket=1"]
+    assert merge((15, 0, "old", 1)) == merge() == [(1, 0, "a"), (15, 0, "new"), (16, 0, "d"), (27, 3, "c")]
+    assert len(list(tmp_path.glob("version-*"))) == 2
+
+
 def test_backfill_adds_late_matches_once(spark, tmp_path):
     root = sf_dir("sf0.001")
     log, songs = spark.read.parquet(f"{root}/play_log.parquet"), spark.read.parquet(f"{root}/song_files.parquet")
