@@ -27,8 +27,8 @@ from playlake.plans.lookups import build_event_extract
 from playlake.plans.quality import materialize
 from playlake.session import holds_files, new_work_dir, path_exists, shared_root
 from playlake.sinks.files import write_parquet, write_partitioned
-from playlake.sinks.tables import (LOAD_MODES, create_namespace, dimension_load, ensure_tables, insert_into, reset_tables,
-                                   rows_with_new_keys)
+from playlake.sinks.tables import (LOAD_MODES, create_namespace, dimension_load, ensure_tables, insert_counted, insert_into,
+                                   reset_tables, rows_with_new_keys)
 from playlake.sources.catalogue import CATALOGUE_SCHEMA, infer_song_json, parse_song_bodies
 from playlake.sources.delimited import csv_positional_load
 from playlake.sources.logs import read_json_paths
@@ -190,7 +190,7 @@ def star_tables_reset(spark: SparkSession, root: str) -> DataFrame:
     reload, and report each table's rows before and after."""
     ns = new_namespace(spark, "star")
     ensure_tables(spark, ns, WAREHOUSE_TABLES)
-    warehouse_load_once(spark, ns, read_play_log(spark, root), read_song_files(spark, root), count_added=False)
+    warehouse_load_once(spark, ns, read_play_log(spark, root), read_song_files(spark, root))
     before = materialize(_stored_rows(spark, ns, list(WAREHOUSE_TABLES), "rows_before"))
     reset_tables(spark, ns, WAREHOUSE_TABLES)
     return before.join(_stored_rows(spark, ns, list(WAREHOUSE_TABLES), "rows_after"), "table_name")
@@ -247,15 +247,16 @@ def insert_missing(spark: SparkSession, table: str, incoming: DataFrame, keys: l
     return new
 
 
-def append_with_ids(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Append fact rows with new unique 64-bit ids above the stored maximum.
+def append_with_ids(spark: SparkSession, table: str, rows: DataFrame) -> int:
+    """Append fact rows with new unique 64-bit ids above the stored maximum;
+    the number of rows.
 
     The id is the stored maximum plus one plus a per-partition offset, so it
     needs no extra pass over the rows; every row is written once, so each
     gets exactly one id even when a task is retried."""
     start = spark.table(table).agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0] + 1
     ids = rows.withColumn("songplay_id", F.monotonically_increasing_id() + F.lit(start))
-    insert_into(spark, table, ids.select(*star.FACT_COLUMNS), overwrite=False)
+    return insert_counted(spark, table, ids.select(*star.FACT_COLUMNS))
 
 
 # ---------------------------------------------------------------- warehouse load
@@ -286,17 +287,14 @@ def _staged_dimensions(se: DataFrame, ss: DataFrame) -> dict[str, DataFrame]:
     return {"users": users, "songs": songs, "artists": artists, "time": time}
 
 
-def warehouse_load_once(spark: SparkSession, ns: str, log: DataFrame, song_files: DataFrame,
-                        count_added: bool = True) -> dict[str, int]:
+def warehouse_load_once(spark: SparkSession, ns: str, log: DataFrame, song_files: DataFrame) -> dict[str, int]:
     """One warehouse run: replace both staging tables, then append to each
-    target only rows whose key it does not hold.
+    target only rows whose key it does not hold; the rows added per table.
 
     The two staging reloads, and then the five target appends, are
-    independent, so each group is submitted as concurrent Spark jobs.  With
-    ``count_added`` the new rows of each table are checkpointed, counted and
-    appended, and the counts are returned; without it they are appended
-    straight from the anti join (appending to a table while reading it is
-    safe) and nothing is counted."""
+    independent, so each group is submitted as concurrent Spark jobs.  New rows
+    are appended straight from the anti join (appending to a table while
+    reading it is safe) and counted on their way."""
     with ThreadPoolExecutor(max_workers=2) as pool:
         staged = [pool.submit(stage_events, spark, f"{ns}.staging_events", log),
                   pool.submit(stage_songs, spark, f"{ns}.staging_songs", song_files)]
@@ -305,25 +303,14 @@ def warehouse_load_once(spark: SparkSession, ns: str, log: DataFrame, song_files
     se, ss = spark.table(f"{ns}.staging_events"), spark.table(f"{ns}.staging_songs")
     incoming = {"songplays": _title_matched_from_staging(se, ss), **_staged_dimensions(se, ss)}
 
-    def load(name: str, rows: DataFrame) -> int | None:
+    def load(name: str, rows: DataFrame) -> int:
         keys, null_safe = WAREHOUSE_KEYS[name]
         new = rows_with_new_keys(rows, spark.table(f"{ns}.{name}"), keys, null_safe)
-        n = None
-        if count_added:
-            new = materialize(new)
-            n = new.count()
-            if not n:
-                return n
-        if name == "songplays":
-            append_with_ids(spark, f"{ns}.songplays", new)
-        else:
-            insert_into(spark, f"{ns}.{name}", new, overwrite=False)
-        return n
+        return (append_with_ids if name == "songplays" else insert_counted)(spark, f"{ns}.{name}", new)
 
     with ThreadPoolExecutor(max_workers=len(incoming)) as pool:
         futures = {name: pool.submit(load, name, rows) for name, rows in incoming.items()}
-        added = {name: f.result() for name, f in futures.items()}
-    return added if count_added else {}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def warehouse_star_load(spark: SparkSession, root: str, runs: int = 2, namespace: str | None = None) -> DataFrame:
@@ -358,7 +345,7 @@ def daily_star_increment(spark: SparkSession, root: str, namespace: str | None =
     log, songs = spark.read.parquet(f"{work}/log"), spark.read.parquet(f"{work}/songs")
     # The file list is one short name per day.
     for row in log.select("file").distinct().orderBy("file").collect():
-        warehouse_load_once(spark, ns, log.filter(F.col("file") == row.file).drop("file"), songs, count_added=False)
+        warehouse_load_once(spark, ns, log.filter(F.col("file") == row.file).drop("file"), songs)
     return _stored_rows(spark, ns, ["songplays", "users", "songs", "artists", "time"])
 
 
@@ -403,7 +390,7 @@ def load_scheduled_tables(spark: SparkSession, ns: str, log: DataFrame, songs: D
     """Create missing tables, stage the inputs, append the fact rows whose id
     is not stored yet, and replace the dimensions.  Loading the same inputs
     again changes nothing."""
-    ensure_tables(spark, ns, SCHEDULED_TABLES)
+    ensure_tables(spark, ns, SCHEDULED_TABLES, keys={"songplays": "songplay_id"})
     stage_events(spark, f"{ns}.staging_events", log)
     stage_songs(spark, f"{ns}.staging_songs", songs)
     insert_missing(spark, f"{ns}.songplays", star.build_songplays_keyed(log, songs), ["songplay_id"])

@@ -9,7 +9,7 @@ anti join against the stored keys followed by an append.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,22 +26,27 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def create_table(spark: SparkSession, namespace: str, name: str, schema: T.StructType,
-                 if_missing: bool = True) -> None:
+                 if_missing: bool = True, key: str | None = None) -> None:
+    """Create a table; with a ``key`` its rows are stored in buckets by it, as
+    many as the session's shuffles have partitions.  Looking for stored keys
+    then moves only the incoming rows."""
     exists = "IF NOT EXISTS " if if_missing else ""
-    spark.sql(f"CREATE TABLE {exists}`{namespace}`.`{name}` ({_ddl(schema)}) USING parquet")
+    buckets = f" CLUSTERED BY (`{key}`) INTO {spark.conf.get('spark.sql.shuffle.partitions')} BUCKETS" if key else ""
+    spark.sql(f"CREATE TABLE {exists}`{namespace}`.`{name}` ({_ddl(schema)}) USING parquet{buckets}")
 
 
-def reset_tables(spark: SparkSession, namespace: str, specs: dict[str, T.StructType]) -> None:
+def reset_tables(spark: SparkSession, namespace: str, specs: dict[str, T.StructType], keys: dict[str, str] | None = None) -> None:
     """Drop and recreate each table empty with its declared types."""
     for name, schema in specs.items():
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-        create_table(spark, namespace, name, schema, if_missing=False)
+        create_table(spark, namespace, name, schema, if_missing=False, key=(keys or {}).get(name))
 
 
-def ensure_tables(spark: SparkSession, namespace: str, specs: dict[str, T.StructType]) -> None:
-    """Create missing tables; never drop or empty an existing one."""
+def ensure_tables(spark: SparkSession, namespace: str, specs: dict[str, T.StructType], keys: dict[str, str] | None = None) -> None:
+    """Create missing tables, those named in ``keys`` in buckets by that column;
+    never drop or empty an existing one."""
     for name, schema in specs.items():
-        create_table(spark, namespace, name, schema, if_missing=True)
+        create_table(spark, namespace, name, schema, if_missing=True, key=(keys or {}).get(name))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -58,6 +63,13 @@ def insert_into(spark: SparkSession, table: str, df: DataFrame, overwrite: bool
     conform(df, schema).write.insertInto(table, overwrite=overwrite)
 
 
+def insert_counted(spark: SparkSession, table: str, df: DataFrame) -> int:
+    """Append ``df`` by column position; its rows, counted while they are written."""
+    seen = Observation()
+    insert_into(spark, table, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
+
+
 def dimension_load(spark: SparkSession, table: str, df: DataFrame, mode: str = "overwrite") -> None:
     """``overwrite`` replaces the table's rows, ``insert`` appends; any other
     mode is rejected before the table is touched."""

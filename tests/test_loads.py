@@ -7,7 +7,7 @@ from playlake.operators.quality import run_query_checks
 from playlake.plans import check_sql, loads, lookups, star
 from playlake.plans.lookups import build_event_extract
 from playlake.session import new_work_dir
-from playlake.sinks.tables import dimension_load, ensure_tables
+from playlake.sinks.tables import dimension_load, ensure_tables, rows_with_new_keys
 
 from conftest import assert_same_rows, sf_dir
 
@@ -144,6 +144,24 @@ def test_staging_from_nested_folders(spark, tmp_path):
     assert spark.table(f"{ns}.songs").count() == 2 and spark.table(f"{ns}.events").count() == 4
 
 
+def test_stored_keys_stay_where_they_are(spark):
+    ns = loads.new_namespace(spark, "t")
+    ensure_tables(spark, ns, {"users": loads.USERS, "plain": loads.USERS}, keys={"users": "user_id"})
+    user = lambda n: spark.range(n).select("id", F.lit("a"), F.lit("b"), F.lit("F"), F.lit("free")).toDF(*loads.USERS.names)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moves = {}
+        for table in ("users", "plain"):
+            assert [loads.insert_missing(spark, f"{ns}.{table}", user(n), ["user_id"]).count() for n in (50, 80, 80)] == [50, 30, 0]
+            incoming = user(90).withColumn("user_id", F.col("user_id").cast("int"))
+            plan = rows_with_new_keys(incoming, spark.table(f"{ns}.{table}"), ["user_id"])._jdf.queryExecution().executedPlan().toString()
+            moves[table] = plan.count("Exchange hashpartitioning")
+        assert moves == {"users": 1, "plain": 2}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_star_tables_reset_empties_every_table(spark):
     root = sf_dir("sf0.001")
     got = {r.table_name: (r.rows_before, r.rows_after) for r in loads.star_tables_reset(spark, root).collect()}
