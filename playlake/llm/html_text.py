@@ -52,6 +52,11 @@ widget
 """.split())
 READER_COMMENTS = re.compile(r"(^|\s)(comments?|disqus|replies|respond)(?![a-z])")
 ARTICLE_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# All that a page's head can hold; any other element ends it.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+# Elements that cannot hold a main element: one that is still open lacks its end tag.
+ENDED_BY_MAIN = frozenset("article aside footer header nav".split())
 # An element that an open one of the same kind ends, if its own end tag is missing.
 ENDED_BY_SAME = frozenset("p li dt dd tr td th option".split())
 
@@ -62,6 +67,12 @@ class Block:
     letters: int
     link_letters: int
     in_article: bool
+    heading: bool = False
+
+    @property
+    def linked(self) -> bool:
+        """Whether it is mostly links, as entries of menus and of lists of other pages are."""
+        return self.link_letters > self.letters / 2 and not (self.heading and self.in_article)
 
 
 @dataclass
@@ -96,10 +107,15 @@ class BlockParser(HTMLParser):
             text = " ".join("".join(self.pieces).split())
             if text:
                 letters = len(text) - text.count(" ")
-                self.blocks.append(Block(text, letters, min(letters, self.link_letters), self.articles > 0))
+                self.blocks.append(Block(text, letters, min(letters, self.link_letters), self.articles > 0,
+                                         any(tag in HEADINGS for tag, *_ in self.open)))
             self.pieces, self.link_letters = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.leave()
+        while tag == "main" and any(t in ENDED_BY_MAIN for t, *_ in self.open):
+            self.leave()
         if tag in BLOCK_TAGS:
             self.end_block()
             self.marked[self.inside].holds_blocks = True
@@ -203,12 +219,12 @@ def text_length(text: str) -> int:
     return len(text) if text.isascii() else len(text) + 2 * len(WIDE.findall(text))
 
 
-def first_pass(block: Block, stop_words: float | None, short: int = 70, links: float = 0.5, few: float = 0.1, many: float = 0.2) -> bool | None:
+def first_pass(block: Block, stop_words: float | None, short: int = 70, few: float = 0.1, many: float = 0.2) -> bool | None:
     """True for article text, False for the rest, None if the block alone does
-    not tell: short blocks, and those with stop words in between or, inside an
-    article, with few of them.  Without a share of ``stop_words`` its length and links decide."""
-    if block.link_letters > links * block.letters:
-        return False
+    not tell: short blocks, those with stop words in between and, inside an
+    article, those with few of them or many links.  Without a share of ``stop_words`` its length and links decide."""
+    if block.linked:
+        return None if block.in_article else False
     if text_length(block.text) < short:
         return None
     if stop_words is None or stop_words >= many:
@@ -218,21 +234,28 @@ def first_pass(block: Block, stop_words: float | None, short: int = 70, links: f
 
 def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     """Undecided blocks take the label that their nearest decided neighbours on
-    both sides agree on, where the edge of an article counts as text and that
-    of a page does not.  If those differ, the block is text inside an article
-    only.  A page without any decided block is all text."""
+    both sides agree on, or that of the only one.  The edge of an article
+    counts as text.  If the neighbours differ, the block is text inside an
+    article only.  Links inside an article are text only between text: a list of
+    other pages at its edge is none.  A page without any decided block is all
+    text, but for such links."""
     if all(label is None for label in labels):
-        return [True] * len(labels)
+        return [not block.linked for block in blocks]
 
-    def nearest(order: range) -> dict[int, bool]:
+    def nearest(order: range) -> dict[int, bool | None]:
         out, last = {}, None
         for i in order:
-            last = labels[i] if labels[i] is not None else last
-            out[i] = blocks[i].in_article if last is None else last
+            last = out[i] = labels[i] if labels[i] is not None else last
         return out
 
     before, after = nearest(range(len(labels))), nearest(range(len(labels) - 1, -1, -1))
-    return [before[i] if before[i] == after[i] else block.in_article for i, block in enumerate(blocks)]
+    found = []
+    for i, block in enumerate(blocks):
+        text = block.in_article and not block.linked
+        edge = text if block.in_article else None
+        sides = {edge if side is None else side for side in (before[i], after[i])} - {None}
+        found.append(sides.pop() if len(sides) == 1 else text)
+    return found
 
 
 def main_text(html: str, known_language: float = 0.2) -> str:
@@ -247,7 +270,7 @@ def main_text(html: str, known_language: float = 0.2) -> str:
     known = sum(n * share for n, share in zip(plain, shares)) >= known_language * sum(plain)
     labels = [first_pass(b, share if known else None) for b, share in zip(blocks, shares)]
     if not known and False not in labels:  # nothing speaks against any block
-        labels = [True] * len(blocks)
+        labels = [None if b.linked else True for b in blocks]
     labels = second_pass(blocks, labels)
     return "\n\n".join(b.text for b, text in zip(blocks, labels) if text)
 

@@ -97,6 +97,37 @@ def test_wrappers_named_like_menus_or_comments():
     assert html_text.main_text(f"<p>{text}</p>{aside}") == text
 
 
+def test_broken_and_linked_markup_keeps_the_article():
+    text = "The story of the town is one of the oldest and it is told by many to this day. " * 2
+    text = text.strip()
+    assert html_text.main_text(f"<html><head><title>x</title><body><p>{text}</p></body></html>") == text
+    assert html_text.main_text(f"<head><meta charset=utf-8><p>{text}</p>") == text
+    assert html_text.main_text(f"<nav><a href=/>Home</a><main><p>{text}</p></main>") == text
+    linked = f"<article><h2><a href=/a>Linked heading</a></h2><p>{text}</p><ul><li><a href=/b>Entry</a></li></ul><p>{text}</p><p>End.</p></article>"
+    assert html_text.main_text(linked) == f"Linked heading\n\n{text}\n\nEntry\n\n{text}\n\nEnd."
+    assert html_text.main_text(f"<h1>Title</h1><p>{text}</p><p>The end.</p>") == f"Title\n\n{text}\n\nThe end."
+
+
+def test_undecided_blocks_against_a_plain_search():
+    rnd = random.Random(3)
+    for _ in range(400):
+        article = rnd.random() < 0.6
+        labels = [rnd.choice([True, False, None, None]) for _ in range(rnd.randint(1, 9))]
+        blocks = [html_text.Block("x", 1, int(article and label is None and rnd.random() < 0.3), article) for label in labels]
+        want = []
+        for i, block in enumerate(blocks):
+            edge = not block.link_letters if article else None
+            before = next((x for x in labels[i::-1] if x is not None), edge)
+            after = next((x for x in labels[i:] if x is not None), edge)
+            if before is None or after is None:
+                want.append(after if before is None else before)
+            else:
+                want.append(before if before == after else article and not block.link_letters)
+        if set(labels) == {None}:
+            want = [not block.link_letters for block in blocks]
+        assert html_text.second_pass(blocks, labels) == want
+
+
 def test_languages_without_stop_words():
     # Made-up sentences.
     russian = "Вчера вечером мы долго гуляли по набережной, а потом пили горячий чай и говорили о новых книгах."
