@@ -99,14 +99,15 @@ def read_song_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_late_song_stream(spark: SparkSession, log_stream: DataFrame, song_stream: DataFrame, sink: str, checkpoint: str,
-                         wait: timedelta = timedelta(days=14), available_now: bool = True):
+                         wait: timedelta = timedelta(days=14), available_now: bool = True, state_partitions: int | None = None):
     """Append each pair of a play and a matching song to the hash-keyed fact at
     ``sink`` once, whichever of the two comes first (Parquet, exactly once).
 
     A play waits for songs until ``wait`` after the day of its log file and is
     then dropped from the state; songs are kept for good.  Days pass as log
     files arrive, also while no songs do.  Log files come in order of their
-    days; one that comes more than a day late is not read.
+    days; one that comes more than a day late is not read.  The state keeps
+    the ``state_partitions`` of the first start, by default as many as shuffles have.
     """
     day = F.timestamp_seconds(F.unix_date(file_date(F.col("source_file"))).cast("long") * 86_400)
     log = log_stream.withColumn("file_day", day).withWatermark("file_day", "1 day")
@@ -116,13 +117,16 @@ def run_late_song_stream(spark: SparkSession, log_stream: DataFrame, song_stream
     writer = pairs.filter(in_time).select(*star.FACT_COLUMNS).writeStream.format("parquet").option("path", sink) \
         .option("checkpointLocation", checkpoint).outputMode("append")
     # The log alone moves the time on: by default the slower of both inputs would.
-    policy = "spark.sql.streaming.multipleWatermarkPolicy"
-    before = spark.conf.get(policy)
-    spark.conf.set(policy, "max")
+    partitions = "spark.sql.shuffle.partitions"
+    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "max", partitions: str(state_partitions or spark.conf.get(partitions))}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         return _run(writer, available_now)
     finally:
-        spark.conf.set(policy, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 # ---------------------------------------------------------------- idempotent batch output
