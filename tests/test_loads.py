@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -258,3 +259,20 @@ def test_unknown_load_mode_changes_no_table(spark):
         loads.run_sql_loads(spark, ns, [good, loads.TableLoad("users", "SELECT 1", "merge")])
     assert spark.table(f"{ns}.users").count() == 0
     assert loads.run_sql_loads(spark, ns, [good, good]).collect()[1].stored_rows == 2
+
+
+def test_second_title_load_keeps_one_copy_of_its_rows(spark):
+    root = sf_dir("sf0.001")
+    log, songs = spark.read.parquet(f"{root}/play_log.parquet"), spark.read.parquet(f"{root}/song_files.parquet")
+    ns = loads.new_namespace(spark, "t")
+    ensure_tables(spark, ns, {"songplays": loads.SONGPLAYS_SERIAL})
+    plays = star.title_matched_plays(log, songs)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    kept = set(folder.glob("rdd-*"))
+    early = plays.filter("start_time < '2026-04-01'")
+    assert loads.second_title_load(spark, f"{ns}.songplays", early).count() == early.count() > 0
+    added = loads.second_title_load(spark, f"{ns}.songplays", plays)
+    assert sorted(map(str, added.collect())) == sorted(map(str, plays.filter("start_time >= '2026-04-01'").collect()))
+    assert loads.second_title_load(spark, f"{ns}.songplays", plays).count() == 0
+    assert added.count() + early.count() == spark.table(f"{ns}.songplays").select("songplay_id").distinct().count()
+    assert set(folder.glob("rdd-*")) == kept
