@@ -276,3 +276,12 @@ def test_second_title_load_keeps_one_copy_of_its_rows(spark):
     assert loads.second_title_load(spark, f"{ns}.songplays", plays).count() == 0
     assert added.count() + early.count() == spark.table(f"{ns}.songplays").select("songplay_id").distinct().count()
     assert set(folder.glob("rdd-*")) == kept
+
+
+def test_tables_are_stored_compactly(spark):
+    ns = loads.new_namespace(spark, "t")
+    ensure_tables(spark, ns, {"users": loads.USERS})
+    user = spark.range(5).select("id", F.lit("a"), F.lit("b"), F.lit("F"), F.lit("free"))
+    loads.fact_append(spark, f"{ns}.users", user)
+    files = spark.table(f"{ns}.users").inputFiles()
+    assert files and all(".zstd." in f for f in files)
