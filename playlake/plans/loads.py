@@ -268,12 +268,9 @@ def append_with_ids(spark: SparkSession, table: str, rows: DataFrame) -> int:
 
 def _title_matched_from_staging(se: DataFrame, ss: DataFrame) -> DataFrame:
     p = se.filter(F.col("page") == "NextSong").select(
-        "song", "ts", "userid", "level", "sessionid", "location", "useragent")
-    c = ss.select("title", "song_id", "artist_id").distinct()
-    j = p.join(c, p["song"] == c["title"], "inner")
-    return j.select(epoch_ms_to_timestamp("ts").alias("start_time"), F.col("userid").alias("user_id"), "level",
-                    "song_id", "artist_id", F.col("sessionid").alias("session_id"), "location",
-                    F.col("useragent").alias("user_agent")).distinct()
+        "song", epoch_ms_to_timestamp("ts").alias("start_time"), F.col("userid").alias("user_id"), "level",
+        F.col("sessionid").alias("session_id"), "location", F.col("useragent").alias("user_agent"))
+    return star.pair_by_title(p, ss).select(*star.FACT_COLUMNS[1:])
 
 
 def _staged_dimensions(se: DataFrame, ss: DataFrame) -> dict[str, DataFrame]:
