@@ -285,3 +285,17 @@ def test_tables_are_stored_compactly(spark):
     loads.fact_append(spark, f"{ns}.users", user)
     files = spark.table(f"{ns}.users").inputFiles()
     assert files and all(".zstd." in f for f in files)
+
+
+def test_warehouse_fact_holds_the_title_matched_plays(spark):
+    root = sf_dir("sf0.001")
+    log, songs = spark.read.parquet(f"{root}/play_log.parquet"), spark.read.parquet(f"{root}/song_files.parquet")
+    ns = loads.new_namespace(spark, "t")
+    ensure_tables(spark, ns, loads.WAREHOUSE_TABLES)
+    loads.warehouse_load_once(spark, ns, log, songs)
+    stored = spark.table(f"{ns}.songplays").drop("songplay_id")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, star.title_matched_plays(log, songs).select(*stored.columns).collect()))
+    plan = loads._title_matched_from_staging(spark.table(f"{ns}.staging_events"), spark.table(f"{ns}.staging_songs"))
+    # Repeats are removed first: most pairs come straight from the join.
+    top = plan._jdf.queryExecution().optimizedPlan()
+    assert top.nodeName() == "Union" and "Aggregate" not in [top.children().apply(0).nodeName(), top.children().apply(0).children().apply(0).nodeName()]
