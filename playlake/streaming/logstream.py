@@ -20,6 +20,7 @@ from playlake.functions.keys import has_user, user_id_int
 from playlake.functions.timefuncs import epoch_ms_to_timestamp_ms, utc_date
 from playlake.plans.activity import file_date
 from playlake.plans import star
+from playlake.plans.quality import materialize
 from playlake.session import path_exists, shared_root
 from playlake.sources.catalogue import CATALOGUE_SCHEMA
 
@@ -148,8 +149,7 @@ def _earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink: str, delay: timedelta) -> None:
     """Keep each event of the batch once, with its smallest source file, unless
     an earlier batch already stored it; write the batch's new events."""
-    shared_root(spark)
-    firsts = batch.groupBy(*EVENT_COLUMNS).agg(F.min("source_file").alias("source_file")).checkpoint()
+    firsts = materialize(batch.groupBy(*EVENT_COLUMNS).agg(F.min("source_file").alias("source_file")))
     bounds = firsts.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
                         F.min(file_date(F.col("source_file"))).alias("first_day")).first()
     new = firsts
@@ -167,14 +167,19 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink: str,
         day = F.col("event_day")
         seen = stored.filter(day.between(utc_date(F.lit(lo)), utc_date(F.lit(bounds["hi"])))
                              & F.col("ts").between(lo, bounds["hi"])).select(*EVENT_COLUMNS)
-        cond = None
-        for c in EVENT_COLUMNS:
-            e = firsts[c].eqNullSafe(seen[c])
-            cond = e if cond is None else cond & e
-        new = firsts.join(seen, cond, "left_anti")
+        latest = seen.agg(F.max("ts")).first()[0]
+        if latest is not None:
+            # Events later than every stored one are new; only the others are compared.
+            later = F.coalesce(F.col("ts") > latest, F.lit(True))
+            older = firsts.filter(~later)
+            cond = None
+            for c in EVENT_COLUMNS:
+                e = older[c].eqNullSafe(seen[c])
+                cond = e if cond is None else cond & e
+            new = firsts.filter(later).unionByName(older.join(seen, cond, "left_anti"))
     # Stored by day, so that later batches list and read only the days they may repeat.
     new.select(*LOG_SCHEMA.fieldNames(), utc_date("ts").alias("event_day")) \
-        .write.mode("overwrite").partitionBy("event_day").parquet(_batch_dir(sink, batch_id))
+        .write.mode("overwrite").option("compression", "zstd").partitionBy("event_day").parquet(_batch_dir(sink, batch_id))
 
 
 def run_event_dedup(spark: SparkSession, log_stream: DataFrame, sink: str, checkpoint: str,

@@ -1,6 +1,8 @@
 import json
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from playlake.streaming import logstream
 
 
@@ -44,3 +46,18 @@ def test_plays_wait_for_late_songs(spark, tmp_path):
     # Both songs and the plays of the 9th are kept, and those of the 5th, which a song of the 8th could still match.
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 6
     assert spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") == policy
+
+
+def test_dedup_compares_only_events_as_old_as_stored_ones(spark, tmp_path):
+    # Events are made up for the test.
+    def batch(*rows):
+        return spark.createDataFrame(rows, "ts long, source_file string").select(*[
+            F.col(f.name) if f.name in ("ts", "source_file") else F.lit("x" if f.dataType.simpleString() == "string" else 0).cast(f.dataType).alias(f.name)
+            for f in logstream.LOG_SCHEMA.fields])
+    day, name = 1_772_323_200_000, "log_data/2026/03/2026-03-0{}-events.json".format
+    sink = str(tmp_path / "out")
+    logstream.dedup_batch(spark, batch((day, name(1)), (day + 5, name(1))), 0, sink, logstream.MIN_DELAY)
+    logstream.dedup_batch(spark, batch((day + 5, name(2)), (day + 3, name(2)), (day + 9, name(2)), (day + 9, name(3))), 1, sink, logstream.MIN_DELAY)
+    got = logstream.read_dedup_output(spark, sink).select("ts", "source_file").collect()
+    assert sorted(map(tuple, got)) == [(day, name(1)), (day + 3, name(2)), (day + 5, name(1)), (day + 9, name(2))]
+    assert all(".zstd." in f for f in spark.read.parquet(sink).inputFiles())
