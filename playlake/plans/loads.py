@@ -3,7 +3,7 @@ the scheduled load gated on quality checks, the lake rebuild into
 partitioned Parquet, and incremental per-file loads.
 
 Every job writes under its own folder of the shared root.  Where a job
-reports the rows it appends, they are checkpointed first, so the rows it
+reports the rows it appends, they are stored first, so the rows it
 reports and the rows it appends are the same even though appending changes
 what an anti join against the target would return; loads that report
 nothing append straight from the anti join.
@@ -27,7 +27,7 @@ from playlake.plans.lookups import build_event_extract
 from playlake.plans.quality import materialize
 from playlake.session import holds_files, new_work_dir, path_exists, shared_root
 from playlake.sinks.files import write_parquet, write_partitioned
-from playlake.sinks.tables import (LOAD_MODES, create_namespace, dimension_load, ensure_tables, insert_counted, insert_into,
+from playlake.sinks.tables import (LOAD_MODES, conform, create_namespace, dimension_load, ensure_tables, insert_counted, insert_into,
                                    reset_tables, rows_with_new_keys)
 from playlake.sources.catalogue import CATALOGUE_SCHEMA, infer_song_json, parse_song_bodies
 from playlake.sources.delimited import csv_positional_load
@@ -623,9 +623,16 @@ def run_sql_loads(spark: SparkSession, namespace: str, loads: list[TableLoad]) -
     try:
         spark.catalog.setCurrentDatabase(namespace)
         for load in loads:
-            rows = materialize(spark.sql(load.select))
-            dimension_load(spark, f"{namespace}.{load.table}", rows, load.mode)
-            report.append((load.table, rows.count(), spark.table(f"{namespace}.{load.table}").count()))
+            table = f"{namespace}.{load.table}"
+            rows = conform(spark.sql(load.select), spark.table(table).schema)
+            if load.mode == "insert":
+                written = insert_counted(spark, table, rows)
+            else:
+                # Stored first: the text may read the table that it replaces.
+                rows = materialize(rows)
+                dimension_load(spark, table, rows, load.mode)
+                written = rows.count()
+            report.append((load.table, written, spark.table(table).count()))
     finally:
         spark.catalog.setCurrentDatabase(before)
     return spark.createDataFrame(report, "table_name string, rows_written bigint, stored_rows bigint")

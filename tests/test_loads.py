@@ -299,3 +299,21 @@ def test_warehouse_fact_holds_the_title_matched_plays(spark):
     # Repeats are removed first: most pairs come straight from the join.
     top = plan._jdf.queryExecution().optimizedPlan()
     assert top.nodeName() == "Union" and "Aggregate" not in [top.children().apply(0).nodeName(), top.children().apply(0).children().apply(0).nodeName()]
+
+
+def test_sql_loads_store_only_what_they_replace(spark, monkeypatch):
+    """An added row is written once; a text may leave a column NULL and read the table it replaces."""
+    ns = loads.new_namespace(spark, "t")
+    ensure_tables(spark, ns, {"users": loads.USERS})
+    stored, store = [], loads.materialize
+    monkeypatch.setattr(loads, "materialize", lambda df: stored.append(1) or store(df))
+    add = loads.TableLoad("users", "SELECT id, NULL, 'b', 'F', 'free' FROM range(5)", "insert")
+    cut = loads.TableLoad("users", "SELECT * FROM users WHERE user_id < 3", "overwrite")
+    report = loads.run_sql_loads(spark, ns, [add, add, cut]).collect()
+    assert [(r.rows_written, r.stored_rows) for r in report] == [(5, 5), (5, 10), (6, 6)] and len(stored) == 1
+
+
+def test_intermediate_tables_are_packed(spark):
+    rows = loads.materialize(spark.range(5))
+    assert rows.count() == 5 and all(".zstd." in f for f in rows.inputFiles())
+    assert loads.materialize(spark.range(5).filter("id > 9")).count() == 0
