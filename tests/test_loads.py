@@ -317,3 +317,15 @@ def test_intermediate_tables_are_packed(spark):
     rows = loads.materialize(spark.range(5))
     assert rows.count() == 5 and all(".zstd." in f for f in rows.inputFiles())
     assert loads.materialize(spark.range(5).filter("id > 9")).count() == 0
+
+
+def test_stored_plays_are_left_out_before_they_are_paired(spark):
+    # Made-up plays of one title that two songs share; one play has no listener.
+    event = lambda ts, user: tuple({"page": "NextSong", "song": "T", "ts": ts, "userid": user, "sessionid": 1}.get(c) for c in loads.STAGING_EVENTS.names)
+    log = lambda *plays: spark.createDataFrame([event(*p) for p in plays], loads.STAGING_EVENTS)
+    songs = spark.createDataFrame([("T", "S1", "A"), ("T", "S2", "A")], "title string, song_id string, artist_id string")
+    stored = loads._title_matched_from_staging(log((1_000, None), (2_000, 7), (90_000, 7)), songs)
+    new = loads._title_matched_from_staging(log((1_500, None), (2_000, 7), (2_000, 8), (3_000, None)), songs, stored)
+    assert sorted((r.start_time.second, r.user_id or 0, r.song_id) for r in new.collect()) == [
+        (2, 8, "S1"), (2, 8, "S2"), (3, 0, "S1"), (3, 0, "S2")]
+    assert loads._title_matched_from_staging(log(), songs, stored).count() == 0
