@@ -329,3 +329,15 @@ def test_stored_plays_are_left_out_before_they_are_paired(spark):
     assert sorted((r.start_time.second, r.user_id or 0, r.song_id) for r in new.collect()) == [
         (2, 8, "S1"), (2, 8, "S2"), (3, 0, "S1"), (3, 0, "S2")]
     assert loads._title_matched_from_staging(log(), songs, stored).count() == 0
+
+
+def test_a_later_load_compares_only_stored_plays_of_its_period(spark, monkeypatch):
+    # Made-up plays, one per second given.
+    event = lambda second: tuple({"page": "NextSong", "song": "T", "ts": second * 1_000, "userid": 7, "sessionid": 1}.get(c) for c in loads.STAGING_EVENTS.names)
+    log = lambda *seconds: spark.createDataFrame([event(s) for s in seconds], loads.STAGING_EVENTS)
+    songs = spark.createDataFrame([("T", "S1", "A")], "title string, song_id string, artist_id string")
+    stored = loads._title_matched_from_staging(log(1, 5, 6, 9), songs)
+    compared, new_rows = [], loads.rows_with_new_keys
+    monkeypatch.setattr(loads, "rows_with_new_keys", lambda rows, kept, *keys: compared.append(kept.count()) or new_rows(rows, kept, *keys))
+    new = loads._title_matched_from_staging(log(5, 6, 7, 8), songs, stored)
+    assert sorted(r.start_time.second for r in new.collect()) == [7, 8] and compared == [2]
