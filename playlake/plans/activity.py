@@ -168,7 +168,11 @@ def build_user_level_history(log: DataFrame, bucket_ms: int = MS_PER_HOUR) -> Da
     window work (previous level, next play) runs per bucket, and only a small
     per-bucket summary is ordered per user to stitch buckets together.
     """
-    p = plays_with_user(log).filter(F.col("level").isNotNull()).select(*LOG_COLUMNS).distinct()
+    # Copies of a play count once.  They are found by a digest of the whole row,
+    # which takes a fraction of its space in memory and in the shuffle.
+    whole = [F.col(c) + F.lit(0.0) if c in ("length", "registration") else F.col(c) for c in LOG_COLUMNS]  # -0.0 equals 0.0
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[v.alias(c) for v, c in zip(whole, LOG_COLUMNS)]), {"ignoreNullFields": "false"}), 256))
+    p = plays_with_user(log).filter(F.col("level").isNotNull()).select("userId", "ts", "level", digest.alias("row")).distinct()
     # Plays of one user at one ts with one level are adjacent in the order and
     # always in the same run, so they are counted together.
     e = p.groupBy(user_id_int("userId").alias("user_id"), "ts", "level").agg(F.count(F.lit(1)).alias("n")) \

@@ -88,3 +88,18 @@ def test_session_segments_small_buckets(spark):
     root = sf_dir("sf0.01")
     log = spark.read.parquet(f"{root}/play_log.parquet")
     assert_same_rows(activity.build_session_segments(log, bucket_ms=60_000), check_sql("session_segments"), root)
+
+
+def test_level_history_counts_copies_once_and_moves_no_whole_rows(spark):
+    """The plays are made up for the test: one, a copy of it, and others that differ in one column each."""
+    schema = "artist string, auth string, firstName string, gender string, itemInSession long, lastName string, length double, level string, " \
+             "location string, method string, page string, registration double, sessionId long, song string, status long, ts long, " \
+             "userAgent string, userId string, source_file string"
+    play = dict(artist="a", itemInSession=1, length=0.0, level="free", page="NextSong", sessionId=1, song="s", ts=1_000, userId="7", source_file="f")
+    rows = [play, play, play | {"length": -0.0}, play | {"artist": None}, play | {"artist": ""}, play | {"source_file": "g"}, play | {"length": 0.5}]
+    log = spark.createDataFrame([tuple(r.get(c.split()[0]) for c in schema.split(", ")) for r in rows], schema)
+    history = activity.build_user_level_history(log)
+    assert [(r.user_id, r.level, r.plays) for r in history.collect()] == [(7, "free", 5)]
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("userAgent" in line for line in grouped)
