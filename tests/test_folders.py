@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from playlake.session import new_work_dir
-from playlake.sinks.files import write_partitioned
+from playlake.sinks.files import read_partitioned, write_partitioned
 
-ROWS = [(1, 2000, "a b"), (2, 2000, "x/y=z%é"), (3, None, "a b"), (4, 2001, None), (5, 2001, ""), (6, 2001, "007"), (7, 2000, "a b")]
+ROWS = [(1, 2000, "a b"), (2, 2000, "x/y=z%é"), (3, None, "a+b %2B"), (4, 2001, None), (5, 2001, ""), (6, 2001, "007"), (7, 2000, "a b")]
 
 
 def _folders(path):
@@ -24,6 +24,10 @@ def test_small_folders_equal_those_of_sparks_writer(spark):
     own, sparks = (spark.read.schema(rows.schema).parquet(p) for p in paths.values())
     assert own.count() == 2 * len(ROWS)
     assert own.exceptAll(sparks).isEmpty() and sparks.exceptAll(own).isEmpty()
+    for path in paths.values():
+        read = read_partitioned(spark, path, rows.schema, ["year", "artist"])
+        assert read.schema == sparks.schema
+        assert read.exceptAll(sparks).isEmpty() and sparks.exceptAll(read).isEmpty()
     assert _folders(paths[1]) == _folders(paths[1000])
     assert sorted(os.listdir(work)) == ["1", "1000"]
 
